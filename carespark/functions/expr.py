@@ -106,20 +106,40 @@ def round_half_up(x: Column, places: int) -> Column:
     return F.round(x, places).cast(f"decimal(38,{places})")
 
 
-def exact_mean(x: str | Column, places: int | None = None) -> Column:
-    """Aggregate: exact decimal mean of the non-NULL values, optionally rounded.
+def round_div(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` rounded to ``places``, ties away from zero, decided on integers.
 
-    Integers are cast to decimal first. NULL when there is no non-NULL input.
+    ``num`` and ``den`` must be integer-valued (cents, counts, microseconds).
+    Spark's decimal division keeps at most 38 digits and may cut the scale to
+    6 places, which rounds twice (0.384999... to 0.385000 to 0.39); integer
+    division does not. NULL when ``den`` is 0 or NULL.
+    """
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    q = F.call_function(
+        "div", F.abs(n) * F.lit(2 * 10**places) + F.abs(d), F.abs(d) * F.lit(2)
+    ).cast("decimal(38,0)")
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
+    unit = F.lit(Decimal(1).scaleb(-places)) if places else F.lit(Decimal(1))
+    return F.when(d != 0, (signed * unit).cast(f"decimal(38,{places})"))
+
+
+def exact_mean(x: str | Column, places: int, scale: int = 2) -> Column:
+    """Aggregate: exact mean of the non-NULL values of ``x``, rounded to ``places``.
+
+    ``scale`` is the number of decimal places of ``x`` (2 for money, 0 for
+    integers), so ``sum(x) * 10^scale`` is an exact integer. NULL when there is
+    no non-NULL input.
     """
     c = col(x)
-    mean = F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)"))
-    return mean if places is None else round_half_up(mean, places)
+    total = (F.sum(c) * F.lit(10**scale)).cast("decimal(38,0)")
+    count = F.count(c) * F.lit(10**scale)
+    return round_div(total, count, places)
 
 
-def ratio(num: Column, den: Column, places: int | None = None) -> Column:
-    """Exact decimal ratio, NULL when the denominator is 0 or NULL."""
-    r = F.try_divide(num, F.nullif(den, F.lit(0)))
-    return r if places is None else round_half_up(r, places)
+def ratio(num: Column, den: Column, places: int) -> Column:
+    """Exact ratio of two integer-valued columns, rounded; NULL when ``den`` is 0 or NULL."""
+    return round_div(num, den, places)
 
 
 def cents(x: str | Column) -> Column:
@@ -150,7 +170,9 @@ def exact_deviation_test(
     v = F.try_subtract(F.try_multiply(nd, q), F.try_multiply(s, s))
     dev = F.try_subtract(F.try_multiply(nd, x), s)
     lhs = F.try_multiply(F.try_multiply(dev, dev), nd - F.lit(1))
-    rhs = F.try_multiply(F.try_multiply(_dec(Decimal(str(z)) ** 2), nd), v)
+    z2 = Decimal(str(z)) ** 2
+    z2_lit = F.lit(int(z2)).cast("decimal(20,0)") if z2 == z2.to_integral_value() else _dec(z2)
+    rhs = F.try_multiply(F.try_multiply(z2_lit, nd), v)
     sd = F.sqrt(v.cast("double") / (n.cast("double") * (n.cast("double") - 1)))
     score = (x.cast("double") - s.cast("double") / n.cast("double")) / sd
     spread = v > 0

@@ -52,7 +52,7 @@ def peer_cost_moments(stg_encounters: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("peer_encounter_count"),
             *_moments("total_claim_cost"),
-            X.exact_mean("total_claim_cost").alias("_mean"),
+            X.exact_mean("total_claim_cost", 2).alias("peer_avg_cost"),
             F.min("total_claim_cost").alias("min_cost"),
             F.max("total_claim_cost").alias("max_cost"),
         )
@@ -67,7 +67,7 @@ def cost_peer_statistics(stg_encounters: DataFrame) -> DataFrame:
         F.col("description").alias("encounter_type"),
         "peer_encounter_count",
         F.col("_n").alias("cost_count"),
-        X.round_half_up(F.col("_mean"), 2).alias("peer_avg_cost"),
+        "peer_avg_cost",
         (X.sample_sd(F.col("_n"), F.col("_s"), F.col("_q")) / F.lit(100.0)).alias("peer_stddev_cost"),
         "min_cost",
         "max_cost",
@@ -96,7 +96,7 @@ def encounter_cost_anomalies(
         "encounter_class", F.col("description").alias("encounter_type"), "start_time",
         "encounter_year", "encounter_month", "total_claim_cost", "payer_coverage", "patient_oop",
         "duration_hours",
-        X.round_half_up(F.col("_mean"), 2).alias("peer_avg_cost"),
+        "peer_avg_cost",
         X.round_half_up(sd / F.lit(100.0), 2).alias("peer_stddev_cost"),
         F.col("peer_encounter_count"),
         F.when(~F.coalesce(has_sd, F.lit(False)), F.lit(0).cast("decimal(38,2)"))
@@ -138,7 +138,7 @@ def monthly_volume_anomalies(
         "encounter_class",
         F.year("encounter_month").alias("encounter_year"),
         "encounter_month", "encounter_count", "unique_patients", "total_claim_cost", "avg_claim_cost",
-        X.ratio(F.col("_s"), F.col("_n").cast("decimal(38,0)"), 2).alias("rolling_avg_count"),
+        X.round_div(F.col("_s"), F.col("_n"), 2).alias("rolling_avg_count"),
         X.round_half_up(sd, 2).alias("rolling_stddev_count"),
         F.when(has_sd, X.round_half_up(score, 2)).alias("volume_z_score"),
         F.coalesce(has_sd & flag, F.lit(False)).alias("is_volume_anomaly"),

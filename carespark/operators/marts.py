@@ -80,10 +80,7 @@ def encounter_trends(stg_encounters: DataFrame, bands: DataFrame, payers: DataFr
         F.col("description").alias("encounter_type"), "payer_name",
         "age_band", "gender", "race", "state",
     ]
-    hours = F.try_divide(
-        F.sum("_micros").cast("decimal(38,0)"),
-        (F.count("_micros") * F.lit(X.MICROS_PER_HOUR)).cast("decimal(38,0)"),
-    )
+    hours = X.round_div(F.sum("_micros"), F.count("_micros") * F.lit(X.MICROS_PER_HOUR), 2)
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("encounter_count"),
         F.count_distinct("patient_id").alias("unique_patients"),
@@ -91,7 +88,7 @@ def encounter_trends(stg_encounters: DataFrame, bands: DataFrame, payers: DataFr
         X.round_half_up(F.sum("total_claim_cost"), 2).alias("total_claim_cost"),
         X.round_half_up(F.sum("payer_coverage"), 2).alias("total_payer_coverage"),
         X.round_half_up(F.sum("patient_oop"), 2).alias("total_patient_oop"),
-        X.round_half_up(hours, 2).alias("avg_duration_hours"),
+        hours.alias("avg_duration_hours"),
     )
 
 
@@ -113,12 +110,12 @@ def condition_prevalence(
     return rows.groupBy(*keys).agg(
         F.count_distinct("patient_id").alias("patient_count"),
         F.count(F.lit(1)).alias("episode_count"),
-        X.exact_mean("duration_days", 1).alias("avg_duration_days"),
+        X.exact_mean("duration_days", 1, scale=0).alias("avg_duration_days"),
         X.exact_mean("_enc_cost", 2).alias("avg_encounter_cost"),
     ).select(
         "snomed_code", "condition_name", "age_band", "gender", "race", "state", "is_active",
         "patient_count", "episode_count",
-        X.ratio(F.col("patient_count").cast("decimal(20,0)") * F.lit(100), population.cast("decimal(20,0)"), 2)
+        X.ratio(F.col("patient_count") * F.lit(100), population, 2)
         .alias("prevalence_pct"),
         "avg_duration_days", "avg_encounter_cost",
     )
@@ -140,7 +137,7 @@ def medication_utilization(stg_medications: DataFrame, bands: DataFrame, payers:
         X.round_half_up(F.sum("total_cost"), 2).alias("total_cost"),
         X.round_half_up(F.sum("payer_coverage"), 2).alias("total_payer_coverage"),
         X.round_half_up(F.sum("patient_cost"), 2).alias("total_patient_cost"),
-        X.exact_mean("payer_coverage_pct", 1).alias("avg_payer_coverage_pct"),
+        X.exact_mean("payer_coverage_pct", 1, scale=1).alias("avg_payer_coverage_pct"),
     )
 
 

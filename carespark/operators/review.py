@@ -17,13 +17,15 @@ from carespark.operators.marts import patient_bands, patient_demographics
 from carespark.operators.staging import Staged, stage_encounters
 from carespark.sources.tables import RawTables
 
-_flagged = F.coalesce(F.col("is_cost_anomaly"), F.lit(False))
+def _flagged():
+    """The cost flag with NULL counted as not flagged."""
+    return F.coalesce(F.col("is_cost_anomaly"), F.lit(False))
 
 
 def cost_anomaly_rate(cost_mart: DataFrame) -> DataFrame:
     """Flagged encounters, all encounters and the share (NULL for an empty mart)."""
     return cost_mart.agg(
-        F.count_if(_flagged).alias("flagged_count"),
+        F.count_if(_flagged()).alias("flagged_count"),
         F.count(F.lit(1)).alias("encounter_count"),
     ).select(
         "flagged_count", "encounter_count",
@@ -35,7 +37,7 @@ def cost_anomaly_rate(cost_mart: DataFrame) -> DataFrame:
 def top_cost_anomalies(cost_mart: DataFrame, k: int = 20) -> DataFrame:
     """Flagged encounters by signed, rounded score (high outliers first)."""
     return (
-        cost_mart.where(_flagged)
+        cost_mart.where(_flagged())
         .orderBy(F.desc_nulls_last("cost_z_score"), F.asc_nulls_last("encounter_id"))
         .limit(k)
         .select("encounter_id", "encounter_type", "state", "total_claim_cost", "peer_avg_cost", "cost_z_score")
@@ -50,7 +52,7 @@ def cost_score_points(cost_mart: DataFrame) -> DataFrame:
 def anomalies_by_type(cost_mart: DataFrame, k: int = 10) -> DataFrame:
     """Encounter types with the most flags, pooled across classes."""
     return (
-        cost_mart.where(_flagged & F.col("encounter_type").isNotNull())
+        cost_mart.where(_flagged() & F.col("encounter_type").isNotNull())
         .groupBy("encounter_type")
         .agg(F.count(F.lit(1)).alias("flagged_count"))
         .orderBy(F.desc("flagged_count"), F.asc("encounter_type"))
@@ -105,7 +107,7 @@ def provider_cost_anomaly_summary(cost_mart: DataFrame, providers: DataFrame) ->
     """Encounters, flagged anomalies and their share per provider, with the provider's name."""
     per_provider = cost_mart.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("encounter_count"),
-        F.count_if(_flagged).alias("flagged_count"),
+        F.count_if(_flagged()).alias("flagged_count"),
     )
     names = providers.select(
         X.lower_id("id").alias("provider_id"),
@@ -122,9 +124,9 @@ def cost_anomalies_by_state_band(cost_mart: DataFrame) -> DataFrame:
     """Encounters, flags, unscored rows and flagged cost per patient state and age band."""
     return cost_mart.groupBy("state", "age_band").agg(
         F.count(F.lit(1)).alias("encounter_count"),
-        F.count_if(_flagged).alias("flagged_count"),
+        F.count_if(_flagged()).alias("flagged_count"),
         F.count_if(F.col("is_cost_anomaly").isNull()).alias("unscored_count"),
-        F.sum(F.when(_flagged, F.col("total_claim_cost"))).cast("decimal(38,2)").alias("flagged_claim_cost"),
+        F.sum(F.when(_flagged(), F.col("total_claim_cost"))).cast("decimal(38,2)").alias("flagged_claim_cost"),
     )
 
 

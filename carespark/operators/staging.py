@@ -68,7 +68,7 @@ def stage_conditions(conditions: DataFrame) -> DataFrame:
 
 def stage_medications(medications: DataFrame) -> DataFrame:
     """Medications with active flag, patient cost and payer coverage percent (1 place)."""
-    pct = X.ratio(F.col("payer_coverage") * F.lit(100), F.col("totalcost"))
+    pct = X.ratio(X.cents("payer_coverage") * F.lit(100), X.cents("totalcost"), 1)
     return medications.select(
         X.lower_id("patient").alias("patient_id"),
         X.lower_id("encounter").alias("encounter_id"),
@@ -82,7 +82,7 @@ def stage_medications(medications: DataFrame) -> DataFrame:
         "dispenses",
         F.col("stop_time").isNull().alias("is_active"),
         (F.col("totalcost") - F.col("payer_coverage")).cast("decimal(11,2)").alias("patient_cost"),
-        X.round_half_up(pct, 1).alias("payer_coverage_pct"),
+        pct.alias("payer_coverage_pct"),
     )
 
 
