@@ -109,20 +109,18 @@ def encounter_cost_anomalies(
     )
 
 
-def monthly_volume_anomalies(
-    stg_encounters: DataFrame, z: float = VOLUME_Z, lookback: int = LOOKBACK
-) -> DataFrame:
-    """Score each class-month count against up to ``lookback`` earlier observed months.
-
-    Months without encounters have no row, so they are skipped rather than
-    counted as zero. A NULL class is a series of its own.
-    """
-    monthly = stg_encounters.groupBy("encounter_class", "encounter_month").agg(
+def monthly_counts(stg_encounters: DataFrame) -> DataFrame:
+    """Encounters, distinct patients and claim cost per class and month (the series to score)."""
+    return stg_encounters.groupBy("encounter_class", "encounter_month").agg(
         F.count(F.lit(1)).alias("encounter_count"),
         F.count_distinct("patient_id").alias("unique_patients"),
         X.round_half_up(F.sum("total_claim_cost"), 2).alias("total_claim_cost"),
         X.exact_mean("total_claim_cost", 2).alias("avg_claim_cost"),
     )
+
+
+def score_monthly_counts(monthly: DataFrame, z: float = VOLUME_Z, lookback: int = LOOKBACK) -> DataFrame:
+    """Score each class-month count against up to ``lookback`` earlier rows of its class."""
     w = Window.partitionBy("encounter_class").orderBy("encounter_month").rowsBetween(-lookback, -1)
     c = F.col("encounter_count").cast("decimal(38,0)")
     scored = monthly.select(
@@ -145,6 +143,18 @@ def monthly_volume_anomalies(
     )
 
 
+def monthly_volume_anomalies(
+    stg_encounters: DataFrame, z: float = VOLUME_Z, lookback: int = LOOKBACK
+) -> DataFrame:
+    """Score each class-month count against up to ``lookback`` earlier observed months.
+
+    Months without encounters have no row, so they are skipped rather than
+    counted as zero. A NULL class is a series of its own. The window runs over
+    the small per-month table, never over encounters.
+    """
+    return score_monthly_counts(monthly_counts(stg_encounters), z, lookback)
+
+
 def iterative_cost_outliers(
     encounters: DataFrame, z: float = COST_Z, min_peers: int = MIN_PEERS, max_rounds: int = 20
 ) -> DataFrame:
