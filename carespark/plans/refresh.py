@@ -32,6 +32,7 @@ from carespark.operators.quality import data_test_failures
 from carespark.operators.staging import Staged
 from carespark.sources import warehouse as W
 from carespark.sources.landing import LoadedTables, load_tables
+from carespark.session import in_parallel
 from carespark.sources.sinks import export_csv, write_table
 
 MARTS = [
@@ -106,27 +107,30 @@ def build_marts(
     build("patient_demographics", lambda: patient_demographics(staged.patients, staged.encounters, staged.conditions))
     patients = spark.read.parquet(f"{mart_folder(root, 'patient_demographics')}/v={version}")
     bands = patients.select("patient_id", "age_band", "gender", "race", "state")
-    build("encounter_trends", lambda: encounter_trends(staged.encounters, bands, payers))
-    build("condition_prevalence", lambda: condition_prevalence(staged.conditions, bands, staged.patients, staged.encounters))
-    build("medication_utilization", lambda: medication_utilization(staged.medications, bands, payers))
-    build("encounter_cost_anomalies", lambda: encounter_cost_anomalies(staged.encounters, bands))
-    build("monthly_volume_anomalies", lambda: monthly_volume_anomalies(staged.encounters))
-    return rows
+    readers = {
+        "encounter_trends": lambda: encounter_trends(staged.encounters, bands, payers),
+        "condition_prevalence": lambda: condition_prevalence(staged.conditions, bands, staged.patients, staged.encounters),
+        "medication_utilization": lambda: medication_utilization(staged.medications, bands, payers),
+        "encounter_cost_anomalies": lambda: encounter_cost_anomalies(staged.encounters, bands),
+        "monthly_volume_anomalies": lambda: monthly_volume_anomalies(staged.encounters),
+    }
+    # The five marts that read the patient mart are independent of each other.
+    in_parallel({name: (lambda name=name, make=make: build(name, make)) for name, make in readers.items()})
+    return {m: rows[m] for m in MARTS}
 
 
 def export_marts(
     spark: SparkSession, root: str, version: str, marts: list[str] = MARTS, single_file: bool = False
 ) -> dict[str, int]:
     """Export each mart version as a header CSV version of the same id."""
-    out = {}
-    for name in marts:
+    def export(name: str) -> int:
         path = f"{export_folder(root, name)}/v={version}"
         mart = spark.read.parquet(f"{mart_folder(root, name)}/v={version}")
         if W.is_committed(spark, path):
-            out[name] = mart.count()
-        else:
-            out[name] = export_csv(mart, export_folder(root, name), version, single_file)
-    return out
+            return mart.count()
+        return export_csv(mart, export_folder(root, name), version, single_file)
+
+    return in_parallel({name: (lambda name=name: export(name)) for name in marts})
 
 
 def _step(root: str, run_id: str, step: str) -> str:
@@ -222,7 +226,9 @@ def anomaly_review(spark: SparkSession, root: str, version: str, k_top: int = 20
         "top_encounter_classes": review.top_encounter_classes(volume, k_classes),
         "top_class_volume_series": review.top_class_volume_series(volume, k_classes),
     }
-    counts = [(name, write_table(df, f"{root}/review/{name}", version)) for name, df in tables.items()]
+    written = in_parallel({name: (lambda name=name, df=df: write_table(df, f"{root}/review/{name}", version))
+                           for name, df in tables.items()})
+    counts = [(name, written[name]) for name in tables]
     exported = export_marts(spark, root, version)
     counts += [(m, exported[m]) for m in MARTS]
     return spark.createDataFrame(counts, "artifact string, rows bigint")

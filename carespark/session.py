@@ -47,3 +47,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/carespark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def in_parallel(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent driver-side steps (each submits its own Spark jobs) concurrently.
+
+    Spark schedules jobs from several driver threads at once, so independent
+    tables or marts share the cluster instead of waiting for each other.
+    Returns each task's result by key; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}

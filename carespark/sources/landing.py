@@ -155,11 +155,15 @@ def validate(
         report["key_violations"] = (
             keys.groupBy("id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("id").isNull() | (F.col("_c") > 1)).count()
         )
-    for child, column, parent in S.REFERENCES:
-        if child != table:
-            continue
-        ids = parents[parent].select(X.lower_id("id").alias(column)).distinct()
-        report["orphans"] += _count(batch.where(F.col(column).isNotNull()).join(ids, column, "left_anti"))
+    orphan_sets = [
+        batch.where(F.col(column).isNotNull())
+        .join(parents[parent].select(X.lower_id("id").alias(column)).distinct(), column, "left_anti")
+        .select(F.lit(column).alias("_ref"))
+        for child, column, parent in S.REFERENCES
+        if child == table
+    ]
+    if orphan_sets:
+        report["orphans"] = _count(reduce(DataFrame.unionByName, orphan_sets))
     report["accepted"] = (
         report["bad_values"] == 0
         and report["null_required"] == 0
@@ -260,20 +264,27 @@ def load_tables(
     A missing file is skipped (0 rows). Loading is repeatable: a table whose
     batch was already accepted under ``batch`` is not loaded again.
     """
-    tables = [table] if table else S.LOAD_ORDER
-    results = []
+    from carespark.session import in_parallel
+
+    levels = [[table]] if table else S.LOAD_LEVELS
+    loaded: dict[str, int] = {}
     any_file = False
-    for t in tables:
+
+    def load_one(t: str) -> int | None:
         typed = read_landing(spark, landing_dir, t, multiline)
         if typed is None:
-            results.append((t, 0))
-            continue
-        any_file = True
+            return None
         report = load_batch(spark, typed, root, t, batch)
-        results.append((t, int(report["rows"]) if report["accepted"] else 0))
+        return int(report["rows"]) if report["accepted"] else 0
+
+    for level in levels:
+        for t, n in in_parallel({t: (lambda t=t: load_one(t)) for t in level}).items():
+            any_file = any_file or n is not None
+            loaded[t] = n or 0
     if not any_file:
         raise FileNotFoundError(f"no landing CSV under {landing_dir}")
-    return spark.createDataFrame(results, "table_name string, rows_loaded bigint")
+    order = [table] if table else S.LOAD_ORDER
+    return spark.createDataFrame([(t, loaded[t]) for t in order], "table_name string, rows_loaded bigint")
 
 
 def conform_headers_report(spark: SparkSession, landing_dir: str, tables: list[str] = S.LOAD_ORDER) -> DataFrame:

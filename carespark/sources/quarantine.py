@@ -70,9 +70,11 @@ def tag_rows(raw, table: str) -> DataFrame:
 
 def load_with_quarantine(raw, root: str, batch: str, tables: list[str] = S.CLINICAL_TABLES) -> DataFrame:
     """Write good rows as an accepted raw batch and bad rows to quarantine; report counts per table."""
+    from carespark.session import in_parallel
+
     spark: SparkSession = raw.spark
-    results = []
-    for t in tables:
+
+    def load(t: str) -> tuple:
         tagged = tag_rows(raw, t)
         kept_obs, bad_obs = Observation(), Observation()
         good = tagged.where(F.col("reason").isNull()).drop("reason")
@@ -89,8 +91,10 @@ def load_with_quarantine(raw, root: str, batch: str, tables: list[str] = S.CLINI
         bad.observe(bad_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             f"{root}/quarantine/table={t}/batch={batch}"
         )
-        results.append((t, kept, int(bad_obs.get["rows"])))
-    return spark.createDataFrame(results, "table_name string, rows_kept bigint, rows_quarantined bigint")
+        return (t, kept, int(bad_obs.get["rows"]))
+
+    done = in_parallel({t: (lambda t=t: load(t)) for t in tables})
+    return spark.createDataFrame([done[t] for t in tables], "table_name string, rows_kept bigint, rows_quarantined bigint")
 
 
 def run_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

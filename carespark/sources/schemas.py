@@ -87,6 +87,14 @@ LOAD_ORDER = [
     "organizations", "providers", "payers", "patients", "encounters",
     "conditions", "medications", "procedures", "observations", "immunizations",
 ]
+# Load levels: every table's parents sit in earlier levels, so tables of one
+# level can load at the same time.
+LOAD_LEVELS = [
+    ["organizations", "payers", "patients"],
+    ["providers"],
+    ["encounters"],
+    ["conditions", "medications", "procedures", "observations", "immunizations"],
+]
 REFERENCE_TABLES = ["organizations", "providers", "payers"]
 FACT_TABLES = ["conditions", "medications", "procedures", "observations", "immunizations"]
 CLINICAL_TABLES = ["patients", "encounters"] + FACT_TABLES

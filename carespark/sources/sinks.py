@@ -90,19 +90,23 @@ def cluster_fact_tables(raw, root: str, version: str, tables: list[str] | None =
     Values are unchanged except ids, which are lower-cased. Returns one row per
     table and year with its row count, read back from the written layout.
     """
+    from carespark.session import in_parallel
+
     spark = raw.spark
     tables = tables or list(S.EVENT_TIME)
-    frames = []
-    for t in tables:
+
+    def rewrite(t: str) -> DataFrame:
         df = raw.table(t)
         df = df.select(
             *[X.lower_id(c).alias(c) if c in S.UUID_COLUMNS[t] else F.col(c) for c in df.columns]
         )
         path = write_clustered(df, f"{root}/clustered/{t}", version, S.EVENT_TIME[t], "patient")
-        frames.append(
+        return (
             spark.read.parquet(path)
             .groupBy("event_year")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(t).alias("table_name"), F.col("event_year").cast("int"), "rows")
         )
-    return reduce(DataFrame.unionByName, frames)
+
+    done = in_parallel({t: (lambda t=t: rewrite(t)) for t in tables})
+    return reduce(DataFrame.unionByName, [done[t] for t in tables])
