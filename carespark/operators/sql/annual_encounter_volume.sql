@@ -10,4 +10,4 @@ SELECT encounter_year, encounterclass, payer_name, CAST(encounter_count AS BIGIN
        CASE WHEN n > 0 THEN CAST(CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(36,0)) * 0.01 AS DECIMAL(38,2)) END AS avg_claim_cost,
        CAST(total_claim_cost AS DECIMAL(38,2)) AS total_claim_cost, CAST(total_payer_coverage AS DECIMAL(38,2)) AS total_payer_coverage,
        CAST(total_patient_oop AS DECIMAL(38,2)) AS total_patient_oop
-FROM g ORDER BY encounter_year, encounter_count DESC
+FROM g ORDER BY encounter_year, encounter_count DESC, encounterclass NULLS LAST, payer_name NULLS LAST
