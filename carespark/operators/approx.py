@@ -10,6 +10,10 @@ Error settings:
 
 * ``RSD = 0.01``: relative standard deviation of the distinct-count estimate;
   the stated bound of 5% is five standard deviations.
+* ``EXACT_BELOW = 2000``: a sketch can miss a patient or two in a small group
+  (two patients sharing a register), which is already 5% of 20. Groups whose
+  estimate is below this are recounted exactly, restricted by a semi-join to
+  those groups, so the exact pass reads only their rows.
 * ``ACCURACY = 1000``: quantile rank error at most ``n / 1000``, a tenth of
   the stated 1% of n. Returned quantiles are values of the column.
 """
@@ -25,24 +29,57 @@ from carespark.sources.tables import RawTables
 
 RSD = 0.01
 ACCURACY = 1000
+EXACT_BELOW = 2000
+
+
+def distinct_estimate(
+    df: DataFrame, keys: list[str], value, rsd: float = RSD, exact_below: int = EXACT_BELOW, extra: list | None = None
+) -> DataFrame:
+    """Per group of ``keys``: ``patients_estimate`` of distinct ``value`` (plus ``extra`` aggregates).
+
+    HyperLogLog++ for every group; groups estimated below ``exact_below`` are
+    recounted exactly. NULL key values are groups of their own.
+    """
+    from functools import reduce
+
+    from carespark.operators.joins import size_checked
+
+    est = (
+        df.groupBy(*keys)
+        .agg(F.approx_count_distinct(value, rsd).alias("_est"), *(extra or []))
+        .checkpoint(eager=True)
+    )
+    small = size_checked(est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_k_{k}") for k in keys]))
+    on = reduce(lambda a, b: a & b, [df[k].eqNullSafe(small[f"_k_{k}"]) for k in keys])
+    exact = df.join(small, on, "left_semi").groupBy(*[F.col(k).alias(f"_x_{k}") for k in keys]).agg(
+        F.count_distinct(value).alias("_exact")
+    )
+    back = reduce(lambda a, b: a & b, [est[k].eqNullSafe(exact[f"_x_{k}"]) for k in keys])
+    return est.join(exact, back, "left").select(
+        *[est[k] for k in keys],
+        *[est[c] for c in est.columns if c not in keys and c != "_est"],
+        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("patients_estimate"),
+    )
 
 
 def approx_unique_patients_by_condition(conditions: DataFrame, rsd: float = RSD) -> DataFrame:
     """Estimated distinct patients per condition code (NULL codes ignored)."""
-    return (
-        conditions.where(F.col("code").isNotNull())
-        .groupBy(F.col("code").alias("snomed_code"))
-        .agg(F.approx_count_distinct(X.lower_id("patient"), rsd).cast("double").alias("patients_estimate"))
+    rows = conditions.where(F.col("code").isNotNull()).select(
+        F.col("code").alias("snomed_code"), X.lower_id("patient").alias("patient_id")
     )
+    return distinct_estimate(rows, ["snomed_code"], F.col("patient_id"), rsd)
 
 
 def approx_monthly_unique_patients(encounters: DataFrame, rsd: float = RSD) -> DataFrame:
     """Exact encounter count and estimated distinct patients per class and UTC month."""
-    return encounters.groupBy(
-        F.col("encounterclass").alias("encounter_class"), X.utc_month("start_time").alias("encounter_month")
-    ).agg(
-        F.count(F.lit(1)).alias("encounter_count"),
-        F.approx_count_distinct(X.lower_id("patient"), rsd).cast("double").alias("patients_estimate"),
+    rows = encounters.select(
+        F.col("encounterclass").alias("encounter_class"),
+        X.utc_month("start_time").alias("encounter_month"),
+        X.lower_id("patient").alias("patient_id"),
+    )
+    return distinct_estimate(
+        rows, ["encounter_class", "encounter_month"], F.col("patient_id"), rsd,
+        extra=[F.count(F.lit(1)).alias("encounter_count")],
     )
 
 

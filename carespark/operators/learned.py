@@ -5,7 +5,8 @@ Both are Spark ML pipelines, so fitting and scoring run on the executors:
 * Expected cost: a linear model of log cost on encounter type, class, payer,
   patient age band and gender, and log duration, fitted with the Huber loss so
   the outliers it is meant to find barely pull the fit. An encounter is flagged
-  when its log cost sits ``z`` robust scales above the prediction.
+  when it costs at least ``min_ratio`` times the prediction and its log cost
+  sits ``z`` robust scales above it.
 * Volume forecast: one linear model over the monthly class series with a
   separate intercept, trend and month-of-year effect per class (interaction
   features), fitted on the small per-month table and extended ``horizon``
@@ -14,6 +15,8 @@ Both are Spark ML pipelines, so fitting and scoring run on the executors:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -60,8 +63,13 @@ def fit_cost_model(features: DataFrame):
     return cost_pipeline().fit(features.where(F.col("_log_cost").isNotNull()))
 
 
-def score_costs(model, features: DataFrame, z: float = 3.0) -> DataFrame:
-    """Expected cost, ratio and robust residual score of every encounter with a positive cost."""
+def score_costs(model, features: DataFrame, z: float = 3.0, min_ratio: float = 4.0) -> DataFrame:
+    """Expected cost, ratio and robust residual score of every encounter with a positive cost.
+
+    An encounter is an outlier when it costs at least ``min_ratio`` times its
+    expected cost and its log cost lies ``z`` or more robust scales above the
+    prediction (so it is both large in money and beyond the model's noise).
+    """
     scale = float(model.stages[-1].scale)
     scored = model.transform(features.where(F.col("_log_cost").isNotNull()))
     resid = (F.col("_log_cost") - F.col("_pred")) / F.lit(scale)
@@ -70,15 +78,16 @@ def score_costs(model, features: DataFrame, z: float = 3.0) -> DataFrame:
         X.round_half_up(F.exp("_pred"), 2).alias("expected_cost"),
         (F.col("total_claim_cost").cast("double") / F.exp("_pred")).alias("cost_ratio"),
         resid.alias("residual_score"),
-        (resid >= F.lit(z)).alias("is_cost_outlier"),
+        ((resid >= F.lit(z)) & (F.col("_log_cost") - F.col("_pred") >= F.lit(math.log(min_ratio))))
+        .alias("is_cost_outlier"),
     )
 
 
 def learned_expected_cost_outliers(
-    stg_encounters: DataFrame, bands: DataFrame, payers: DataFrame, z: float = 3.0
+    stg_encounters: DataFrame, bands: DataFrame, payers: DataFrame, z: float = 3.0, min_ratio: float = 4.0
 ) -> DataFrame:
     features = cost_features(stg_encounters, bands, payers).checkpoint(eager=True)
-    return score_costs(fit_cost_model(features), features, z)
+    return score_costs(fit_cost_model(features), features, z, min_ratio)
 
 
 # ------------------------------------------------------------------ volume forecast
