@@ -32,7 +32,12 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# On read, Spark turns a quoted empty field into ``emptyValue`` and then treats
+# anything equal to ``nullValue`` as NULL, so "" and NULL would collapse. The
+# reader marks quoted empty fields with a token no text contains and maps it
+# back to the empty string.
+EMPTY_MARK = "\u0000carespark-empty\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def export_csv(df: DataFrame, folder: str, version: str, single_file: bool = False) -> int:
@@ -51,7 +56,15 @@ def export_csv(df: DataFrame, folder: str, version: str, single_file: bool = Fal
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The newest committed CSV export of ``folder``, read with the mart's schema."""
-    return W.read_latest(spark, folder, fmt="csv", schema=schema, **CSV_READ_OPTIONS)
+    df = W.read_latest(spark, folder, fmt="csv", schema=schema, **CSV_READ_OPTIONS)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string"
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_table(df: DataFrame, folder: str, version: str) -> int:

@@ -27,7 +27,7 @@ def money(v) -> Decimal | None:
 
 def uid(n: int) -> str:
     """A made-up UUID for tests."""
-    return f"{n:08x}-0000-4000-8000-{n:012x}"
+    return f"{n:08x}-0000-4000-a000-{n:012x}"
 
 
 def norm(v):
