@@ -147,6 +147,11 @@ def cents(x: str | Column) -> Column:
     return (col(x) * F.lit(100)).cast("decimal(20,0)")
 
 
+def units(x: str | Column, scale: int = 2) -> Column:
+    """A decimal with ``scale`` places (or a sum of them) as an exact integer count of units."""
+    return (col(x) * F.lit(10**scale)).cast("decimal(38,0)")
+
+
 def _dec(v) -> Column:
     return F.lit(Decimal(str(v)))
 

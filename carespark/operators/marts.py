@@ -68,27 +68,49 @@ def patient_demographics(
     )
 
 
+def left_join_nullable(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left join on a key that may be NULL: NULL-key rows skip the shuffle join.
+
+    Rows with a NULL key can never match, yet a hash shuffle sends all of them
+    to one partition; here they bypass the join and get NULL columns instead.
+    """
+    matched = df.where(F.col(key).isNotNull()).join(other, key, "left")
+    missing = df.where(F.col(key).isNull())
+    for f in other.schema.fields:
+        if f.name != key:
+            missing = missing.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return matched.unionByName(missing)
+
+
 def encounter_trends(stg_encounters: DataFrame, bands: DataFrame, payers: DataFrame) -> DataFrame:
-    """Encounter volume, cost and duration by month, class, type, payer name and demographics."""
-    rows = (
-        stg_encounters.join(bands, "patient_id", "left")
-        .join(payer_names(payers), "payer_id", "left")
-        .withColumn("_micros", X.micros_between("start_time", "stop_time"))
+    """Encounter volume, cost and duration by month, class, type, payer name and demographics.
+
+    Encounters are first summed per patient, payer and trend key (map-side
+    partial aggregation), so the join with demographics shuffles at most one
+    row per patient, month and type, however many encounters a patient has.
+    """
+    per_patient = stg_encounters.withColumn("_us", X.micros_between("start_time", "stop_time")).groupBy(
+        "patient_id", "payer_id", "encounter_year", "encounter_month", "encounter_class", "description"
+    ).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("total_claim_cost").alias("_cost"), F.count("total_claim_cost").alias("_cost_n"),
+        F.sum("payer_coverage").alias("_cov"), F.sum("patient_oop").alias("_oop"),
+        F.sum(F.col("_us").cast("decimal(38,0)")).alias("_us"), F.count("_us").alias("_us_n"),
     )
+    rows = per_patient.join(bands, "patient_id", "left").join(payer_names(payers), "payer_id", "left")
     keys = [
         "encounter_year", "encounter_month", "encounter_class",
         F.col("description").alias("encounter_type"), "payer_name",
         "age_band", "gender", "race", "state",
     ]
-    hours = X.round_div(F.sum("_micros"), F.count("_micros") * F.lit(X.MICROS_PER_HOUR), 2)
     return rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("encounter_count"),
+        F.sum("_rows").cast("bigint").alias("encounter_count"),
         F.count_distinct("patient_id").alias("unique_patients"),
-        X.exact_mean("total_claim_cost", 2).alias("avg_claim_cost"),
-        X.round_half_up(F.sum("total_claim_cost"), 2).alias("total_claim_cost"),
-        X.round_half_up(F.sum("payer_coverage"), 2).alias("total_payer_coverage"),
-        X.round_half_up(F.sum("patient_oop"), 2).alias("total_patient_oop"),
-        hours.alias("avg_duration_hours"),
+        X.round_div(X.units(F.sum("_cost")), F.sum("_cost_n") * F.lit(100), 2).alias("avg_claim_cost"),
+        X.round_half_up(F.sum("_cost"), 2).alias("total_claim_cost"),
+        X.round_half_up(F.sum("_cov"), 2).alias("total_payer_coverage"),
+        X.round_half_up(F.sum("_oop"), 2).alias("total_patient_oop"),
+        X.round_div(F.sum("_us"), F.sum("_us_n") * F.lit(X.MICROS_PER_HOUR), 2).alias("avg_duration_hours"),
     )
 
 
@@ -98,46 +120,61 @@ def condition_prevalence(
     """Patients, episodes, population share, duration and linked encounter cost by condition.
 
     The share's denominator is every distinct patient (living or dead), evaluated
-    once as a scalar subquery.
+    once as a scalar subquery. Episodes are summed per patient and condition key
+    before demographics are joined.
     """
     population = stg_patients.select(F.count_distinct("patient_id")).scalar()
     costs = stg_encounters.select("encounter_id", F.col("total_claim_cost").alias("_enc_cost"))
-    rows = stg_conditions.join(bands, "patient_id", "left").join(costs, "encounter_id", "left")
+    linked = left_join_nullable(stg_conditions, costs, "encounter_id")
+    per_patient = linked.groupBy("patient_id", "snomed_code", "description", "is_active").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("duration_days").alias("_days"), F.count("duration_days").alias("_days_n"),
+        F.sum("_enc_cost").alias("_cost"), F.count("_enc_cost").alias("_cost_n"),
+    )
     keys = [
         "snomed_code", F.col("description").alias("condition_name"),
         "age_band", "gender", "race", "state", "is_active",
     ]
-    return rows.groupBy(*keys).agg(
+    return per_patient.join(bands, "patient_id", "left").groupBy(*keys).agg(
         F.count_distinct("patient_id").alias("patient_count"),
-        F.count(F.lit(1)).alias("episode_count"),
-        X.exact_mean("duration_days", 1, scale=0).alias("avg_duration_days"),
-        X.exact_mean("_enc_cost", 2).alias("avg_encounter_cost"),
+        F.sum("_rows").cast("bigint").alias("episode_count"),
+        X.round_div(F.sum("_days"), F.sum("_days_n"), 1).alias("avg_duration_days"),
+        X.round_div(X.units(F.sum("_cost")), F.sum("_cost_n") * F.lit(100), 2).alias("avg_encounter_cost"),
     ).select(
         "snomed_code", "condition_name", "age_band", "gender", "race", "state", "is_active",
         "patient_count", "episode_count",
-        X.ratio(F.col("patient_count") * F.lit(100), population, 2)
-        .alias("prevalence_pct"),
+        X.ratio(F.col("patient_count") * F.lit(100), population, 2).alias("prevalence_pct"),
         "avg_duration_days", "avg_encounter_cost",
     )
 
 
 def medication_utilization(stg_medications: DataFrame, bands: DataFrame, payers: DataFrame) -> DataFrame:
-    """Prescriptions, patients, cost and coverage by drug, reason, payer, demographics and status."""
-    rows = stg_medications.join(bands.drop("race"), "patient_id", "left").join(
-        payer_names(payers), "payer_id", "left"
+    """Prescriptions, patients, cost and coverage by drug, reason, payer, demographics and status.
+
+    Prescriptions are summed per patient, payer and drug key before
+    demographics are joined.
+    """
+    per_patient = stg_medications.groupBy(
+        "patient_id", "payer_id", "rxnorm_code", "description", "reason_description", "is_active"
+    ).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("total_cost").alias("_cost"), F.count("total_cost").alias("_cost_n"),
+        F.sum("payer_coverage").alias("_cov"), F.sum("patient_cost").alias("_pc"),
+        F.sum("payer_coverage_pct").alias("_pct"), F.count("payer_coverage_pct").alias("_pct_n"),
     )
+    rows = per_patient.join(bands.drop("race"), "patient_id", "left").join(payer_names(payers), "payer_id", "left")
     keys = [
         "rxnorm_code", F.col("description").alias("medication_name"), "reason_description",
         "payer_name", "age_band", "gender", "state", "is_active",
     ]
     return rows.groupBy(*keys).agg(
         F.count_distinct("patient_id").alias("unique_patients"),
-        F.count(F.lit(1)).alias("prescription_count"),
-        X.exact_mean("total_cost", 2).alias("avg_total_cost"),
-        X.round_half_up(F.sum("total_cost"), 2).alias("total_cost"),
-        X.round_half_up(F.sum("payer_coverage"), 2).alias("total_payer_coverage"),
-        X.round_half_up(F.sum("patient_cost"), 2).alias("total_patient_cost"),
-        X.exact_mean("payer_coverage_pct", 1, scale=1).alias("avg_payer_coverage_pct"),
+        F.sum("_rows").cast("bigint").alias("prescription_count"),
+        X.round_div(X.units(F.sum("_cost")), F.sum("_cost_n") * F.lit(100), 2).alias("avg_total_cost"),
+        X.round_half_up(F.sum("_cost"), 2).alias("total_cost"),
+        X.round_half_up(F.sum("_cov"), 2).alias("total_payer_coverage"),
+        X.round_half_up(F.sum("_pc"), 2).alias("total_patient_cost"),
+        X.round_div(X.units(F.sum("_pct"), 1), F.sum("_pct_n") * F.lit(10), 1).alias("avg_payer_coverage_pct"),
     )
 
 

@@ -172,7 +172,7 @@ def trend_queries(stream: DataFrame, bands: DataFrame, payers: DataFrame, out: s
         F.count(F.lit(1)).alias("encounter_count"),
         F.sum("total_claim_cost").alias("_cost_sum"), F.count("total_claim_cost").alias("_cost_n"),
         F.sum("payer_coverage").alias("_cov_sum"), F.sum("patient_oop").alias("_oop_sum"),
-        F.sum("_micros").alias("_us_sum"), F.count("_micros").alias("_us_n"),
+        F.sum(F.col("_micros").cast("decimal(38,0)")).alias("_us_sum"), F.count("_micros").alias("_us_n"),
     )
     patients = (
         rows.dropDuplicates(TREND_KEYS + ["patient_id"]).groupBy(*TREND_KEYS)
@@ -193,7 +193,7 @@ def trends_result(spark: SparkSession, out: str) -> DataFrame:
     return joined.select(
         *TREND_KEYS,
         "encounter_count", F.col("unique_patients").cast("bigint"),
-        X.round_div(X.cents("_cost_sum"), F.col("_cost_n") * F.lit(100), 2).alias("avg_claim_cost"),
+        X.round_div(X.units("_cost_sum"), F.col("_cost_n") * F.lit(100), 2).alias("avg_claim_cost"),
         X.round_half_up(F.col("_cost_sum"), 2).alias("total_claim_cost"),
         X.round_half_up(F.col("_cov_sum"), 2).alias("total_payer_coverage"),
         X.round_half_up(F.col("_oop_sum"), 2).alias("total_patient_oop"),

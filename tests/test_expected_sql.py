@@ -4,7 +4,7 @@ import pytest
 
 from carespark.functions.sqltext import expected_sql
 from carespark.operators import (
-    anomalies, approx, file_order, marts, quality, reports, review, staging,
+    anomalies, approx, file_order, marts, quality, reports, review, staging, utilization,
 )
 from carespark.plans import incremental, refresh
 from carespark.sources import quarantine
@@ -68,6 +68,7 @@ QUERIES = {
     "stream_monthly_volume_counts": streams.run_stream_monthly_volume_counts,
     "stream_encounter_trends": streams.run_stream_encounter_trends,
     "upsert_patient_summary": incremental.run_upsert_patient_summary,
+    "readmissions_within_30_days": utilization.run_readmissions_within_30_days,
 }
 
 ORDERED = {"living_population", "annual_encounter_volume", "top_conditions", "top_medications",
