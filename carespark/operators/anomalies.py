@@ -18,6 +18,8 @@ the displayed deviation and score.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -163,9 +165,13 @@ def iterative_cost_outliers(
     Round r scores the unflagged rows of each peer group against the moments of
     the group's unflagged rows; rounds repeat until nothing new is flagged or
     ``max_rounds`` is reached. Only groups that gained a flag in a round can
-    change in the next, so later rounds read only those groups. Each round's
-    flags are checkpointed, which keeps the lineage short.
+    change in the next, so later rounds read only those groups. The number of
+    peer groups is checked once: it bounds every round's statistics and
+    active-group tables, which are therefore broadcast without further checks.
+    Each round's new flags are checkpointed, which keeps the lineage short.
     """
+    from carespark.operators.joins import BROADCAST_MAX_ROWS
+
     base = (
         encounters.where(
             F.col("encounterclass").isNotNull()
@@ -183,14 +189,20 @@ def iterative_cost_outliers(
         .checkpoint(eager=True)
     )
     keys = ["encounter_class", "encounter_type"]
-    flagged: DataFrame | None = None
+    groups_are_few = base.select(*keys).distinct().limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if groups_are_few else df
+
+    pieces: list[DataFrame] = []
     active: DataFrame | None = None
     for r in range(1, max_rounds + 1):
         pool = base
         if active is not None:
-            pool = pool.join(active, keys, "left_semi")
-        if flagged is not None:
-            pool = pool.join(size_checked(flagged.select("_rid")), "_rid", "left_anti")
+            pool = pool.join(small(active), keys, "left_semi")
+        if pieces:
+            flagged_ids = reduce(DataFrame.unionByName, [p.select("_rid") for p in pieces])
+            pool = pool.join(size_checked(flagged_ids), "_rid", "left_anti")
         stats = pool.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum("_c").cast("decimal(38,0)").alias("_s"),
@@ -198,21 +210,21 @@ def iterative_cost_outliers(
         ).where(F.col("_n") >= min_peers)
         spread, flag, _ = X.exact_deviation_test(F.col("_c"), F.col("_n"), F.col("_s"), F.col("_q"), z)
         new = (
-            pool.join(materialized_small(stats), keys)
+            pool.join(small(stats), keys)
             .where(spread & flag)
             .select("_rid", *keys, "encounter_id", "total_claim_cost", F.lit(r).alias("flagged_round"))
             .checkpoint(eager=True)
         )
         if new.isEmpty():
             break
-        flagged = new if flagged is None else flagged.unionByName(new).checkpoint(eager=True)
-        active = size_checked(new.select(*keys).distinct())
-    if flagged is None:
+        pieces.append(new)
+        active = new.select(*keys).distinct()
+    if not pieces:
         return base.limit(0).select(
             "encounter_id", "encounter_class", "encounter_type", "total_claim_cost",
             F.lit(None).cast("int").alias("flagged_round"),
         )
-    return flagged.select(
+    return reduce(DataFrame.unionByName, pieces).select(
         "encounter_id", "encounter_class", "encounter_type", "total_claim_cost",
         F.col("flagged_round").cast("int"),
     )

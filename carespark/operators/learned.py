@@ -54,7 +54,7 @@ def cost_pipeline() -> Pipeline:
             OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"),
             VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["_log_hours"], outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="_log_cost", predictionCol="_pred",
-                             loss="huber", epsilon=1.35, regParam=1e-4, maxIter=200),
+                             loss="huber", epsilon=1.35, regParam=1e-4, maxIter=60, tol=1e-5),
         ]
     )
 
