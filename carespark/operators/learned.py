@@ -1,6 +1,6 @@
 """Learned baselines: expected claim cost per encounter and a monthly volume forecast.
 
-Both are Spark ML pipelines, so fitting and scoring run on the executors:
+Both are Spark ML models (feature stages plus a linear regression), so fitting and scoring run on the executors:
 
 * Expected cost: a linear model of log cost on encounter type, class, payer,
   patient age band and gender, and log duration, fitted with the Huber loss so
@@ -46,7 +46,7 @@ def cost_features(stg_encounters: DataFrame, bands: DataFrame, payers: DataFrame
     )
 
 
-def cost_pipeline() -> Pipeline:
+def cost_model() -> Pipeline:
     cats = [f"_{c}" for c in COST_CATEGORIES]
     return Pipeline(
         stages=[
@@ -60,7 +60,7 @@ def cost_pipeline() -> Pipeline:
 
 
 def fit_cost_model(features: DataFrame):
-    return cost_pipeline().fit(features.where(F.col("_log_cost").isNotNull()))
+    return cost_model().fit(features.where(F.col("_log_cost").isNotNull()))
 
 
 def score_costs(model, features: DataFrame, z: float = 3.0, min_ratio: float = 4.0) -> DataFrame:
@@ -104,7 +104,7 @@ def series_features(monthly: DataFrame) -> DataFrame:
     )
 
 
-def forecast_pipeline() -> Pipeline:
+def forecast_model() -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCols=["encounter_class", "_moy"], outputCols=["_ci", "_mi"], handleInvalid="keep"),
@@ -142,7 +142,7 @@ def future_months(monthly: DataFrame, horizon: int) -> DataFrame:
 def volume_forecast(monthly: DataFrame, horizon: int = 6) -> DataFrame:
     """Fitted and forecast monthly counts per class; ``is_forecast`` marks months past the data."""
     observed = series_features(monthly)
-    model = forecast_pipeline().fit(observed)
+    model = forecast_model().fit(observed)
     both = observed.withColumn("is_forecast", F.lit(False)).unionByName(
         future_months(monthly, horizon).withColumn("is_forecast", F.lit(True))
     )
