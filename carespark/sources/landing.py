@@ -67,9 +67,13 @@ def header_mapping(table: str, headers: list[str]) -> list[tuple]:
     (source and position None).
     """
     declared = S.columns(table)
+    squeezed = {c.replace("_", ""): c for c in declared}
     rows, seen = [], set()
     for pos, h in enumerate(headers, start=1):
         target = normalize_header(h)
+        if target not in declared:
+            # Upstream headers sometimes run words together (BASEENCOUNTERCOST).
+            target = squeezed.get(target.replace("_", ""), target)
         if target in declared and target not in seen:
             rows.append((h, target, pos))
             seen.add(target)
@@ -125,6 +129,19 @@ def convert(conformed: DataFrame, table: str) -> DataFrame:
     return conformed.select(*typed, reduce(lambda a, b: a + b, bad).alias("_bad"))
 
 
+def check_types(conformed: DataFrame, table: str) -> DataFrame:
+    """Values that do not convert to their declared type (bad dates, numbers, overflow).
+
+    One row per failing value: ``column_name`` and the text ``value``; empty
+    means every value converts.
+    """
+    structs = []
+    for f in S.TABLES[table].fields:
+        _, failed = _convert(f.name, f.dataType)
+        structs.append(F.when(failed, F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("value"))))
+    return conformed.select(F.explode(F.filter(F.array(*structs), lambda x: x.isNotNull())).alias("_v")).select("_v.*")
+
+
 def _count(df: DataFrame) -> int:
     return df.count()
 
