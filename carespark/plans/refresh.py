@@ -119,6 +119,27 @@ def build_marts(
     return {m: rows[m] for m in MARTS}
 
 
+MART_NAMESPACE = "marts"
+
+
+def publish_marts(spark: SparkSession, root: str, version: str, database: str = MART_NAMESPACE) -> None:
+    """Point the catalog tables ``<database>.<mart>`` at version ``version`` of each mart.
+
+    The marts get their own namespace, apart from raw tables and the staging
+    views; re-pointing a table is a catalog change, so readers switch from one
+    complete version to the next.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in MARTS:
+        path = f"{mart_folder(root, name)}/v={version}"
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
 def export_marts(
     spark: SparkSession, root: str, version: str, marts: list[str] = MARTS, single_file: bool = False
 ) -> dict[str, int]:
@@ -168,6 +189,7 @@ def full_refresh(
     views = publish_staging(staged)
     done("staging")
     rows = build_marts(spark, staged, raw.payers, root, run_id, on_step)
+    publish_marts(spark, root, run_id)
     done("marts")
     tests = data_test_failures(views)
     passed = tests.where(~F.col("passed")).isEmpty()
@@ -201,7 +223,8 @@ def _built_marts(spark: SparkSession, data_dir: str, as_of=None) -> tuple[str, s
 
 def run_build_mart_tables(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rebuild the six marts from the raw tables of ``data_dir`` into the shared warehouse folder."""
-    _, _, rows = _built_marts(spark, data_dir, as_of)
+    root, version, rows = _built_marts(spark, data_dir, as_of)
+    publish_marts(spark, root, version)
     return spark.createDataFrame([(m, rows[m]) for m in MARTS], "mart_name string, rows bigint")
 
 

@@ -40,6 +40,8 @@ def test_restarted_refresh_equals_one_uninterrupted_run(spark, data_root, scratc
         refresh.full_refresh(spark, f"{scratch}/b", "r1", land, on_step=stop_after_marts)
     resumed = {r.mart_name: tuple(r) for r in refresh.full_refresh(spark, f"{scratch}/b", "r1", land).collect()}
     assert resumed == once and all(v[2] and v[3] for v in once.values())
+    for m, v in resumed.items():  # SQL users read the newest build through the marts namespace
+        assert spark.table(f"marts.{m}").count() == v[1]
     src = RawTables(spark, f"{data_root}/sf0.001")
     for t in S.LOAD_ORDER:
         assert L.read_raw_table(spark, f"{scratch}/b", t).count() == src.table(t).count()
