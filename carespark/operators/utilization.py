@@ -1,4 +1,5 @@
-"""Utilization measures over encounter sequences: 30-day inpatient readmissions.
+"""Utilization measures over event sequences: 30-day inpatient readmissions and
+gaps between a patient's prescriptions of the same drug.
 
 A stay is readmitted when the same patient starts another inpatient encounter
 after the stay's stop and within the window (30 days by default). The next
@@ -28,25 +29,29 @@ from carespark.sources.tables import RawTables
 READMISSION_DAYS = 30
 
 
-def next_admission_after_discharge(stays: DataFrame) -> DataFrame:
-    """For each stay (``stay_id, patient_id, start_time, stop_time``): ``next_start``, the earliest
-    start of the same patient's stays strictly after this stay's stop (NULL if none)."""
-    admissions = stays.select("patient_id", F.col("start_time").alias("t"), F.lit(0).alias("kind"),
+def next_admission_after_discharge(stays: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """For each stay (``stay_id``, ``keys``, ``start_time``, ``stop_time``): ``next_start``, the
+    earliest start among stays with the same ``keys`` strictly after this stay's stop (NULL if none).
+
+    ``keys`` defaults to the patient; a prescription scan uses patient and drug.
+    """
+    keys = keys or ["patient_id"]
+    admissions = stays.select(*keys, F.col("start_time").alias("t"), F.lit(0).alias("kind"),
                               F.lit(None).cast("string").alias("stay_id"))
     discharges = stays.where(F.col("stop_time").isNotNull()).select(
-        "patient_id", F.col("stop_time").alias("t"), F.lit(1).alias("kind"), "stay_id")
+        *keys, F.col("stop_time").alias("t"), F.lit(1).alias("kind"), "stay_id")
     events = admissions.unionByName(discharges).withColumn("day", X.utc_date("t"))
     # Admissions sort before discharges at the same instant, so "after the stop" is strict.
-    later_same_day = Window.partitionBy("patient_id", "day").orderBy("t", "kind").rowsBetween(
+    later_same_day = Window.partitionBy(*keys, "day").orderBy("t", "kind").rowsBetween(
         1, Window.unboundedFollowing)
     discharge_rows = events.withColumn(
         "_in_day", F.min(F.when(F.col("kind") == 0, F.col("t"))).over(later_same_day)
     ).where(F.col("kind") == 1)
     # One row per patient and day with an event: the day's first admission (NULL if none).
-    days = events.groupBy("patient_id", "day").agg(F.min(F.when(F.col("kind") == 0, F.col("t"))).alias("_first"))
-    later_days = Window.partitionBy("patient_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    after = days.select("patient_id", "day", F.min("_first").over(later_days).alias("_after_day"))
-    return discharge_rows.join(after, ["patient_id", "day"]).select(
+    days = events.groupBy(*keys, "day").agg(F.min(F.when(F.col("kind") == 0, F.col("t"))).alias("_first"))
+    later_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    after = days.select(*keys, "day", F.min("_first").over(later_days).alias("_after_day"))
+    return discharge_rows.join(after, [*keys, "day"]).select(
         "stay_id", F.coalesce("_in_day", "_after_day").alias("next_start")
     )
 
@@ -74,6 +79,38 @@ def readmissions(stg_encounters: DataFrame, bands: DataFrame, days: int = READMI
     )
 
 
+GAP_DAYS = 30
+
+
+def medication_gaps(stg_medications: DataFrame, interrupted_days: int = GAP_DAYS) -> DataFrame:
+    """Per drug: stopped prescriptions, how many the same patient restarted later, the mean gap in
+    days from stop to the next start, and how many gaps exceed ``interrupted_days``.
+
+    A prescription that overlaps or touches a later one of the same drug has no
+    gap; the next start must come strictly after the stop.
+    """
+    rx = stg_medications.where(F.col("rxnorm_code").isNotNull()).select(
+        F.monotonically_increasing_id().cast("string").alias("stay_id"),
+        "patient_id", "rxnorm_code", "description", "start_time", "stop_time",
+    ).checkpoint(eager=True)
+    nxt = next_admission_after_discharge(rx, ["patient_id", "rxnorm_code"])
+    gap_us = F.unix_micros("next_start") - F.unix_micros("stop_time")
+    rows = rx.where(F.col("stop_time").isNotNull()).join(nxt, "stay_id", "left").withColumn("_gap_us", gap_us)
+    return rows.groupBy("rxnorm_code", "description").agg(
+        F.count(F.lit(1)).alias("stopped_prescriptions"),
+        F.count("_gap_us").alias("restarted"),
+        X.round_div(F.sum(F.col("_gap_us").cast("decimal(38,0)")), F.count("_gap_us") * F.lit(X.MICROS_PER_DAY), 1)
+        .alias("avg_gap_days"),
+        F.count_if(F.col("_gap_us") > F.lit(interrupted_days * X.MICROS_PER_DAY)).alias("interrupted"),
+    )
+
+
+def run_medication_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carespark.operators.staging import stage_medications
+
+    return medication_gaps(stage_medications(RawTables(spark, data_dir).medications))
+
+
 def run_readmissions_within_30_days(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     st = Staged(RawTables(spark, data_dir), as_of)
     return readmissions(st.encounters, patient_bands(st.patients))

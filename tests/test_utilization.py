@@ -6,7 +6,7 @@ import random
 from carespark.functions.sqltext import expected_sql
 from carespark.operators.marts import patient_bands
 from carespark.operators.staging import stage_encounters, stage_patients
-from carespark.operators.utilization import readmissions, run_readmissions_within_30_days
+from carespark.operators.utilization import readmissions, run_medication_gap_days, run_readmissions_within_30_days
 from helpers import d, duck_views, rows_of, same_rows, uid
 
 UTC = dt.timezone.utc
@@ -60,3 +60,11 @@ def test_readmissions_match_sql_where_they_occur(spark, data_root):
     ok, why = same_rows(run_readmissions_within_30_days(spark, data_dir), duck_views(data_dir),
                         expected_sql("readmissions_within_30_days"))
     assert ok, why
+
+
+def test_medication_gaps_match_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        ok, why = same_rows(run_medication_gap_days(spark, data_dir), duck_views(data_dir),
+                            expected_sql("medication_gap_days"))
+        assert ok, f"{folder}: {why}"
