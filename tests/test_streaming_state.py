@@ -67,3 +67,26 @@ def test_monthly_count_stream_equals_batch_after_a_restart(spark, scratch):
         n, pats = want.get(key, (0, set()))
         want[key] = (n + 1, pats | {r["patient"].lower()})
     assert got == sorted(((k[0], k[1], n, len(p), None) for k, (n, p) in want.items()), key=repr)
+
+
+def test_trends_stream_equals_the_batch_mart_after_a_restart(spark, data_root, scratch):
+    from carespark.operators.marts import encounter_trends, patient_bands
+    from carespark.operators.staging import stage_encounters, stage_patients
+    from carespark.sources.tables import RawTables
+
+    raw = RawTables(spark, f"{data_root}/sf0.001")
+    rows = [r.asDict() for r in raw.encounters.collect()]
+    src, out, chk = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/chk"
+    os.makedirs(src)
+    bands = patient_bands(stage_patients(raw.patients))
+    half = len(rows) // 2
+    land(spark, rows[:half], "encounters", src, scratch, 0)
+    for q in J.trend_queries(J.file_stream(spark, src, "encounters"), bands, raw.payers, out, chk):
+        J.run_until_caught_up(q)
+    land(spark, rows[half:], "encounters", src, scratch, 1)
+    for q in J.trend_queries(J.file_stream(spark, src, "encounters"), bands, raw.payers, out, chk):
+        J.run_until_caught_up(q)
+    got = J.trends_result(spark, out)
+    want = encounter_trends(stage_encounters(raw.encounters), bands, raw.payers).select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
