@@ -68,3 +68,18 @@ def test_medication_gaps_match_sql(spark, data_root):
         ok, why = same_rows(run_medication_gap_days(spark, data_dir), duck_views(data_dir),
                             expected_sql("medication_gap_days"))
         assert ok, f"{folder}: {why}"
+
+
+def test_sequence_queries_use_partitioned_windows_and_no_pairs(spark, data_root):
+    import contextlib
+    import io
+
+    from carespark.operators.utilization import run_medication_gap_days
+
+    for run in (run_readmissions_within_30_days, run_medication_gap_days):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            run(spark, f"{data_root}/sf0.01").explain("formatted")
+        plan = buf.getvalue()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "hashpartitioning(patient_id" in plan and "Python" not in plan
