@@ -25,10 +25,10 @@ REPORT_AGE_BANDS = ["0-17", "18-34", "35-49", "50-64", "65-74", "75+"]
 AGE_BAND_CUTS = [18, 35, 50, 65, 75]
 
 # Canonical UUID text: 8-4-4-4-12 lower-case hex digits joined by hyphens.
-CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 # A decimal number as text: optional spaces, optional sign, digits with an
 # optional fraction (or a point and digits), optional exponent, optional spaces.
-NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 
@@ -165,26 +165,38 @@ def exact_deviation_test(
     ``q`` their sum of squares, all exact integers (decimal(38,0)). With
     ``V = n*q - s^2`` the sample variance is ``V / (n (n - 1))`` and the test is
     ``V > 0 and (n*x - s)^2 * (n - 1) >= z^2 * n * V``, decided without rounding.
-    If an intermediate product would pass 38 digits, the double comparison
-    decides instead.
+
+    The products of the last comparison would outgrow 38 digits in large groups. With
+    ``V = (n - 1)*w + r`` and ``e = (n*x - s)^2 - z^2*n*w`` it is the same as
+    ``e * (n - 1) >= z^2 * n * r``, which holds if ``e >= z^2*n`` and fails if ``e < 0``,
+    so the product is only needed for small ``e``. A value too large even for this
+    raises an error.
 
     Returns ``(positive_spread, flag, z_double)``: ``V > 0``, the exact test,
     and the score as a double for display.
     """
-    nd = n.cast("decimal(38,0)")
-    v = F.try_subtract(F.try_multiply(nd, q), F.try_multiply(s, s))
-    dev = F.try_subtract(F.try_multiply(nd, x), s)
-    lhs = F.try_multiply(F.try_multiply(dev, dev), nd - F.lit(1))
+    whole = "decimal(38,0)"
+    n0, x0, s0, q0 = (c.cast(whole) for c in (n, x, s, q))
     z2 = Decimal(str(z)) ** 2
-    z2_lit = F.lit(int(z2)).cast("decimal(20,0)") if z2 == z2.to_integral_value() else _dec(z2)
-    rhs = F.try_multiply(F.try_multiply(z2_lit, nd), v)
+    factor = 10 ** max(0, -z2.as_tuple().exponent)  # makes z^2 whole
+    square = F.lit(Decimal(int(z2 * factor))).cast(whole)
+
+    def times(a: Column, b: Column) -> Column:
+        product = F.try_multiply(a, b).cast(whole)
+        lost = a.isNotNull() & b.isNotNull() & product.isNull()
+        return F.when(lost, F.raise_error(F.lit("the deviation test needs more than 38 digits"))).otherwise(product)
+
+    v = times(n0, q0) - times(s0, s0)
+    others = F.greatest(n0 - 1, F.lit(1).cast(whole))
+    rest = (v % others).cast(whole)
+    part = ((v - rest) / others).cast(whole)
+    dev = times(n0, x0) - s0
+    bound = times(square, n0)
+    e = times(F.lit(Decimal(factor)).cast(whole), times(dev, dev)) - times(bound, part)
+    flag = F.when(e >= bound, True).when(e < 0, False).otherwise(times(e.cast(whole), others) >= times(bound, rest))
     sd = F.sqrt(v.cast("double") / (n.cast("double") * (n.cast("double") - 1)))
     score = (x.cast("double") - s.cast("double") / n.cast("double")) / sd
-    spread = v > 0
-    flag = F.when(lhs.isNotNull() & rhs.isNotNull(), lhs >= rhs).otherwise(
-        F.abs(score) >= F.lit(float(z))
-    )
-    return spread, flag, score
+    return v > 0, F.when(x.isNotNull() & v.isNotNull(), flag), score
 
 
 def sample_sd(n: Column, s: Column, q: Column) -> Column:

@@ -77,16 +77,22 @@ def cost_peer_statistics(stg_encounters: DataFrame) -> DataFrame:
 
 
 def encounter_cost_anomalies(
-    stg_encounters: DataFrame, bands: DataFrame, z: float = COST_Z, min_peers: int = MIN_PEERS
+    stg_encounters: DataFrame, bands: DataFrame | None = None, z: float = COST_Z, min_peers: int = MIN_PEERS
 ) -> DataFrame:
     """Score every encounter's claim cost against its peer group.
 
+    ``bands`` adds each patient's age band, gender and state; without it these are NULL.
+
     Score 0 when the class or type is NULL or the peer deviation is NULL or 0;
     NULL when the cost is NULL; the flag needs a positive deviation, at least
     ``min_peers`` peer rows and ``|score| >= z`` exactly.
     """
     stats = materialized_small(peer_cost_moments(stg_encounters).drop("min_cost", "max_cost"))
-    rows = stg_encounters.join(bands.drop("race"), "patient_id", "left").join(stats, PEER_KEYS, "left")
+    if bands is None:
+        rows = stg_encounters.withColumns({c: F.lit(None).cast("string") for c in ("age_band", "gender", "state")})
+    else:
+        rows = stg_encounters.join(bands.drop("race"), "patient_id", "left")
+    rows = rows.join(stats, PEER_KEYS, "left")
     x = X.cents("total_claim_cost").cast("decimal(38,0)")
     spread, flag, score = X.exact_deviation_test(x, F.col("_n"), F.col("_s"), F.col("_q"), z)
     has_sd = (F.col("_n") >= 2) & spread

@@ -1,19 +1,15 @@
 """Fast approximate distinct counts and quantiles with stated error.
 
-Distinct patients use HyperLogLog++ sketches (``approx_count_distinct``) and
-quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``). Both
-are mergeable aggregates: each task builds a fixed-size sketch per group and
-only sketches are shuffled, so a group holding a third of all rows costs one
-sketch per task, and memory per group does not grow with the data.
+Distinct patients use Theta sketches and quantiles use Spark's Greenwald-Khanna
+summaries (``percentile_approx``). Both are mergeable aggregates: each task builds a
+sketch of bounded size per group and only sketches are shuffled, so a group holding a
+third of all rows costs one sketch per task, and memory per group does not grow with
+the data.
 
 Error settings:
 
-* ``RSD = 0.01``: relative standard deviation of the distinct-count estimate;
-  the stated bound of 5% is five standard deviations.
-* ``EXACT_BELOW = 2000``: a sketch can miss a patient or two in a small group
-  (two patients sharing a register), which is already 5% of 20. Groups whose
-  estimate is below this are recounted exactly, restricted by a semi-join to
-  those groups, so the exact pass reads only their rows.
+* ``SKETCH_BITS = 14``: a sketch keeps up to 2^14 hashes. Smaller groups are counted
+  exactly; beyond that the relative standard deviation is below 1%.
 * ``ACCURACY = 1000``: quantile rank error at most ``n / 1000``, a tenth of
   the stated 1% of n. Returned quantiles are values of the column.
 """
@@ -27,50 +23,30 @@ from carespark.functions import expr as X
 from carespark.operators.staging import stage_observations
 from carespark.sources.tables import RawTables
 
-RSD = 0.01
+SKETCH_BITS = 14
 ACCURACY = 1000
-EXACT_BELOW = 2000
 
 
-def distinct_estimate(
-    df: DataFrame, keys: list[str], value, rsd: float = RSD, exact_below: int = EXACT_BELOW, extra: list | None = None
-) -> DataFrame:
+def distinct_estimate(df: DataFrame, keys: list[str], value: str, extra: list | None = None) -> DataFrame:
     """Per group of ``keys``: ``patients_estimate`` of distinct ``value`` (plus ``extra`` aggregates).
 
-    HyperLogLog++ for every group; groups estimated below ``exact_below`` are
-    recounted exactly. NULL key values are groups of their own.
+    NULL key values are groups of their own; a group without any value has the estimate 0.
     """
-    from functools import reduce
-
-    from carespark.operators.joins import size_checked
-
-    est = (
-        df.groupBy(*keys)
-        .agg(F.approx_count_distinct(value, rsd).alias("_est"), *(extra or []))
-        .checkpoint(eager=True)
-    )
-    small = size_checked(est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_k_{k}") for k in keys]))
-    on = reduce(lambda a, b: a & b, [df[k].eqNullSafe(small[f"_k_{k}"]) for k in keys])
-    exact = df.join(small, on, "left_semi").groupBy(*[F.col(k).alias(f"_x_{k}") for k in keys]).agg(
-        F.count_distinct(value).alias("_exact")
-    )
-    back = reduce(lambda a, b: a & b, [est[k].eqNullSafe(exact[f"_x_{k}"]) for k in keys])
-    return est.join(exact, back, "left").select(
-        *[est[k] for k in keys],
-        *[est[c] for c in est.columns if c not in keys and c != "_est"],
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("patients_estimate"),
+    sketch = F.theta_sketch_agg(value, SKETCH_BITS)
+    return df.groupBy(*keys).agg(
+        *(extra or []), F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias("patients_estimate")
     )
 
 
-def approx_unique_patients_by_condition(conditions: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_unique_patients_by_condition(conditions: DataFrame) -> DataFrame:
     """Estimated distinct patients per condition code (NULL codes ignored)."""
     rows = conditions.where(F.col("code").isNotNull()).select(
         F.col("code").alias("snomed_code"), X.lower_id("patient").alias("patient_id")
     )
-    return distinct_estimate(rows, ["snomed_code"], F.col("patient_id"), rsd)
+    return distinct_estimate(rows, ["snomed_code"], "patient_id")
 
 
-def approx_monthly_unique_patients(encounters: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_monthly_unique_patients(encounters: DataFrame) -> DataFrame:
     """Exact encounter count and estimated distinct patients per class and UTC month."""
     rows = encounters.select(
         F.col("encounterclass").alias("encounter_class"),
@@ -78,7 +54,7 @@ def approx_monthly_unique_patients(encounters: DataFrame, rsd: float = RSD) -> D
         X.lower_id("patient").alias("patient_id"),
     )
     return distinct_estimate(
-        rows, ["encounter_class", "encounter_month"], F.col("patient_id"), rsd,
+        rows, ["encounter_class", "encounter_month"], "patient_id",
         extra=[F.count(F.lit(1)).alias("encounter_count")],
     )
 
@@ -114,10 +90,10 @@ def approx_observation_quantiles(stg_observations: DataFrame, accuracy: int = AC
     )
 
 
-def approx_top_conditions(conditions: DataFrame, k: int = 50, rsd: float = RSD) -> DataFrame:
+def approx_top_conditions(conditions: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` condition codes with the most distinct patients, by estimate (highest first)."""
     return (
-        approx_unique_patients_by_condition(conditions, rsd)
+        approx_unique_patients_by_condition(conditions)
         .orderBy(F.desc("patients_estimate"), F.asc("snomed_code"))
         .limit(k)
     )

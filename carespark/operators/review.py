@@ -147,12 +147,17 @@ def _cost_mart(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return encounter_cost_anomalies(st.encounters, patient_bands(st.patients))
 
 
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost mart without demographics, which spares the join with patients."""
+    return encounter_cost_anomalies(stage_encounters(RawTables(spark, data_dir).encounters))
+
+
 def _volume_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_volume_anomalies(stage_encounters(RawTables(spark, data_dir).encounters))
 
 
 def run_cost_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cost_anomaly_rate(_cost_mart(spark, data_dir))
+    return cost_anomaly_rate(_scores(spark, data_dir))
 
 
 def run_top_cost_anomalies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -160,11 +165,11 @@ def run_top_cost_anomalies(spark: SparkSession, data_dir: str, k: int = 20) -> D
 
 
 def run_cost_score_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cost_score_points(_cost_mart(spark, data_dir))
+    return cost_score_points(_scores(spark, data_dir))
 
 
 def run_anomalies_by_type(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return anomalies_by_type(_cost_mart(spark, data_dir), k)
+    return anomalies_by_type(_scores(spark, data_dir), k)
 
 
 def run_top_encounter_classes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -181,7 +186,7 @@ def run_volume_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_provider_cost_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    return provider_cost_anomaly_summary(_cost_mart(spark, data_dir), size_checked(raw.providers))
+    return provider_cost_anomaly_summary(_scores(spark, data_dir), size_checked(raw.providers))
 
 
 def run_cost_anomalies_by_state_band(spark: SparkSession, data_dir: str) -> DataFrame:

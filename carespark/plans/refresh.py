@@ -170,7 +170,8 @@ def full_refresh(
     """Load (unless ``skip_load``), stage, build marts, test, and export if every test passes.
 
     Returns one row per mart: ``mart_name, rows, tests_passed, exported``.
-    Calling it again with the same ``run_id`` resumes a stopped run.
+    Calling it again with the same ``run_id`` resumes a stopped run. A rejected table stops
+    the run before anything is built; the next call reads its corrected file.
     ``on_step`` is called with each finished step's name (for progress reporting).
     """
     def done(step: str, **fields) -> None:
@@ -182,7 +183,7 @@ def full_refresh(
         if W.read_marker(spark, _step(root, run_id, "load")) is None:
             if landing_dir is None:
                 raise ValueError("landing_dir is required unless skip_load is set")
-            load_tables(spark, landing_dir, root, batch=run_id)
+            load_tables(spark, landing_dir, root, batch=run_id, must_accept=True)
             done("load")
     raw = LoadedTables(spark, root)
     staged = Staged(raw, as_of)

@@ -35,18 +35,21 @@ TIMESTAMP_TEXT = (
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*$"
 )
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+UUID_TEXT = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}\z"
+# Text columns of one character.
+SINGLE_LETTER = {"gender", "marital"}
 
 
-def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """A header CSV read as text. Only an empty field becomes NULL; ``NA`` stays text.
 
-    ``multiline`` accepts quoted line breaks; switch it off for very large
-    files so Spark can split them across tasks.
+    Quoted line breaks belong to their field, so a file is read by one task; ``path`` can be
+    a folder of part files, which are read in parallel.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", multiline)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", False)
@@ -67,13 +70,9 @@ def header_mapping(table: str, headers: list[str]) -> list[tuple]:
     (source and position None).
     """
     declared = S.columns(table)
-    squeezed = {c.replace("_", ""): c for c in declared}
     rows, seen = [], set()
     for pos, h in enumerate(headers, start=1):
         target = normalize_header(h)
-        if target not in declared:
-            # Upstream headers sometimes run words together (BASEENCOUNTERCOST).
-            target = squeezed.get(target.replace("_", ""), target)
         if target in declared and target not in seen:
             rows.append((h, target, pos))
             seen.add(target)
@@ -99,7 +98,7 @@ def conform(text: DataFrame, table: str) -> DataFrame:
     return text.select(*cols)
 
 
-def _convert(c: str, t) -> tuple:
+def _convert(c: str, t, is_uuid: bool) -> tuple:
     """(typed value, conversion-failed flag) for a text column."""
     v = F.col(c)
     if isinstance(t, DateType):
@@ -110,6 +109,10 @@ def _convert(c: str, t) -> tuple:
         typed = F.when(v.rlike(INTEGER_TEXT), F.trim(v).try_cast("int"))
     elif isinstance(t, DecimalType):
         typed = F.when(X.is_number_text(v), F.trim(v).try_cast(t.simpleString()))
+    elif is_uuid:
+        typed = F.when(v.rlike(UUID_TEXT), X.lower_id(c))
+    elif c in SINGLE_LETTER:
+        typed = F.when(F.length(F.rtrim(v)) <= 1, v)
     else:
         typed = v
     return typed.cast(t), v.isNotNull() & typed.isNull()
@@ -121,23 +124,21 @@ def convert(conformed: DataFrame, table: str) -> DataFrame:
     uuid_cols = set(S.UUID_COLUMNS[table])
     typed, bad = [], []
     for f in schema.fields:
-        value, failed = _convert(f.name, f.dataType)
-        if f.name in uuid_cols:
-            value = X.lower_id(value)
+        value, failed = _convert(f.name, f.dataType, f.name in uuid_cols)
         typed.append(value.alias(f.name))
         bad.append(failed.cast("int"))
     return conformed.select(*typed, reduce(lambda a, b: a + b, bad).alias("_bad"))
 
 
 def check_types(conformed: DataFrame, table: str) -> DataFrame:
-    """Values that do not convert to their declared type (bad dates, numbers, overflow).
+    """Values that do not convert to their declared type (bad dates, numbers, ids, overflow).
 
     One row per failing value: ``column_name`` and the text ``value``; empty
     means every value converts.
     """
     structs = []
     for f in S.TABLES[table].fields:
-        _, failed = _convert(f.name, f.dataType)
+        _, failed = _convert(f.name, f.dataType, f.name in S.UUID_COLUMNS[table])
         structs.append(F.when(failed, F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("value"))))
     return conformed.select(F.explode(F.filter(F.array(*structs), lambda x: x.isNotNull())).alias("_v")).select("_v.*")
 
@@ -259,27 +260,32 @@ def append_table_checked(spark: SparkSession, batch: DataFrame, root: str, table
     return (table, before, after, not report["accepted"])
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str, multiline: bool = True) -> DataFrame | None:
+def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame | None:
     """The typed batch of ``<landing_dir>/<table>.csv``; None when the file is missing."""
     try:
-        text = scan_csv(spark, f"{landing_dir}/{table}.csv", multiline)
+        text = scan_csv(spark, f"{landing_dir}/{table}.csv")
     except AnalysisException:
         return None
     return convert(conform(text, table), table)
 
 
+class RejectedTables(RuntimeError):
+    """Landing files that were read but not accepted."""
+
+
 def load_tables(
     spark: SparkSession,
     landing_dir: str,
     root: str,
     batch: str,
     table: str | None = None,
-    multiline: bool = True,
+    must_accept: bool = False,
 ) -> DataFrame:
     """Load one table or all of them, parents first; one row per table with ``rows_loaded``.
 
     A missing file is skipped (0 rows). Loading is repeatable: a table whose
-    batch was already accepted under ``batch`` is not loaded again.
+    batch was already accepted under ``batch`` is not loaded again. With ``must_accept``
+    a rejected table raises ``RejectedTables`` before tables that refer to it are loaded.
     """
     from carespark.session import in_parallel
 
@@ -288,10 +294,12 @@ def load_tables(
     any_file = False
 
     def load_one(t: str) -> int | None:
-        typed = read_landing(spark, landing_dir, t, multiline)
+        typed = read_landing(spark, landing_dir, t)
         if typed is None:
             return None
         report = load_batch(spark, typed, root, t, batch)
+        if must_accept and not report["accepted"]:
+            raise RejectedTables(f"{t} was rejected: {report}")
         return int(report["rows"]) if report["accepted"] else 0
 
     for level in levels:
@@ -309,7 +317,7 @@ def conform_headers_report(spark: SparkSession, landing_dir: str, tables: list[s
     rows = []
     for t in tables:
         try:
-            headers = scan_csv(spark, f"{landing_dir}/{t}.csv", multiline=False).columns
+            headers = scan_csv(spark, f"{landing_dir}/{t}.csv").columns
         except AnalysisException:
             continue
         rows += [(t, *r) for r in header_mapping(t, headers)]

@@ -33,11 +33,14 @@ def new_run_id() -> str:
 def list_markers(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Names (``<prefix>=<id>``) of the marker outputs directly under ``folder``, oldest first."""
     try:
-        files = spark.read.format("binaryFile").load(f"{folder}/{prefix}=*/part-*").select("path").collect()
+        files = spark.read.format("binaryFile").load(f"{folder}/{prefix}=*/part-*").select("path", "modificationTime").collect()
     except AnalysisException:
         return []
-    names = sorted({r.path.rstrip("/").split("/")[-2] for r in files})
-    return [n for n in names if n.startswith(prefix + "=")]
+    written: dict = {}
+    for r in files:
+        name = r.path.rstrip("/").split("/")[-2]
+        written[name] = max(r.modificationTime, written.get(name, r.modificationTime))
+    return sorted((n for n in written if n.startswith(prefix + "=")), key=lambda n: (written[n], n))
 
 
 def marker_exists(spark: SparkSession, path: str) -> bool:

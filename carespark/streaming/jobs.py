@@ -43,13 +43,15 @@ TREND_KEYS = [
 def file_stream(
     spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of a raw table's files in ``folder``, with arrival order columns ``_file`` and ``_row``."""
+    """A stream of a raw table's files in ``folder``, with arrival order columns ``_file`` and ``_row``.
+
+    The table can be single files or folders of part files, as Spark writes them.
+    """
     configure(spark)
     reader = spark.readStream.format("parquet").schema(S.TABLES[table])
-    reader = reader.option("pathGlobFilter", glob or f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).select(
+    return reader.load(f"{folder.rstrip('/')}/{glob or f'{table}*.parquet'}").select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
 

@@ -111,3 +111,27 @@ def test_utc_month_ignores_the_session_zone(spark):
         assert one(spark, X.utc_year(F.lit("2025-01-01 01:00:00+00:00").cast("timestamp"))) == 2025
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_deviation_test_is_exact_for_small_and_very_large_groups(spark):
+    import random
+    from fractions import Fraction
+
+    from pyspark.sql import functions as F
+
+    from carespark.functions import expr as X
+
+    rng, rows = random.Random(1), []
+    for _ in range(2000):
+        values = [rng.randrange(12) for _ in range(rng.randint(2, 8))]
+        rows.append((rng.randrange(-20, 30), len(values), sum(values), sum(v * v for v in values)))
+    n, mean, spread = 10**9, 50_000, 10_000  # moments of a billion costs around the exact threshold
+    edge = (n, n * mean, n * mean**2 + (n - 1) * spread**2)
+    rows += [(mean + k, *edge) for k in (3 * spread - 1, 3 * spread, 3 * spread + 1, -3 * spread, 1 - 3 * spread)]
+    data = spark.createDataFrame([tuple(map(str, r)) for r in rows], "x string, n string, s string, q string")
+    for z in (2.0, 2.5, 3.0):
+        spread_col, flag, _ = X.exact_deviation_test(*(F.col(c).cast("decimal(38,0)") for c in "xnsq"), z)
+        found = data.select(F.coalesce(spread_col & flag, F.lit(False))).collect()
+        for (x, n, s, q), (got,) in zip(rows, found):
+            v = n * q - s * s
+            assert got == (v > 0 and Fraction((n * x - s) ** 2 * (n - 1)) >= Fraction(z) ** 2 * n * v), (x, n, s, q, z)

@@ -1,4 +1,4 @@
-"""Results do not depend on partitioning; header matching ignores underscores; type checks list bad values."""
+"""Results do not depend on partitioning; headers match by name; type checks list bad values."""
 
 from carespark.operators import anomalies, marts
 from carespark.sources import landing as L
@@ -19,9 +19,9 @@ def test_marts_are_the_same_for_any_number_of_partitions(spark, data_root):
     assert results[0] == results[1]
 
 
-def test_headers_match_ignoring_underscores(spark):
-    mapping = L.header_mapping("encounters", ["Id", "BASEENCOUNTERCOST", "TOTAL_CLAIM_COST", "START", "NOTE"])
-    assert ("BASEENCOUNTERCOST", "base_encounter_cost", 2) in mapping
+def test_headers_match_by_name_and_alias(spark):
+    mapping = L.header_mapping("encounters", ["Id", "TOTALCLAIMCOST", "TOTAL_CLAIM_COST", "START", "NOTE"])
+    assert ("TOTALCLAIMCOST", None, 2) in mapping and ("START", "start_time", 4) in mapping
     assert ("TOTAL_CLAIM_COST", "total_claim_cost", 3) in mapping
     assert ("NOTE", None, 5) in mapping and (None, "patient", None) in mapping
 
@@ -29,8 +29,22 @@ def test_headers_match_ignoring_underscores(spark):
 def test_type_check_lists_values_that_do_not_convert(spark):
     # Made-up landing text with a bare year, a fraction in an integer column and an overflowing amount.
     text = spark.createDataFrame(
-        [("a", "2020", "1.5", "12345678901234.00"), ("b", "2020-01-31", "7", "1.00")],
-        "id string, birthdate string, income string, healthcare_expenses string",
+        [
+            ("a", "2020", "1.5", "12345678901234.00", "F"),
+            ("00000000-0000-4000-8000-00000000000A", "2020-01-31", "7", "1.00", "FM"),
+            ("00000000-0000-4000-8000-00000000000b\n", "2020-01-31", "7", "98.6\n", "M"),
+        ],
+        "id string, birthdate string, income string, healthcare_expenses string, gender string",
     )
     bad = {(r.column_name, r.value) for r in L.check_types(L.conform(text, "patients"), "patients").collect()}
-    assert bad == {("birthdate", "2020"), ("income", "1.5"), ("healthcare_expenses", "12345678901234.00")}
+    assert bad == {
+        ("id", "a"), ("birthdate", "2020"), ("income", "1.5"), ("healthcare_expenses", "12345678901234.00"),
+        ("gender", "FM"), ("id", "00000000-0000-4000-8000-00000000000b\n"), ("healthcare_expenses", "98.6\n"),
+    }
+
+
+def test_rates_do_not_read_patients(spark, data_root):
+    from carespark.operators import review
+
+    plan = review.run_cost_anomaly_rate(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
+    assert "encounters.parquet" in plan and "patients.parquet" not in plan

@@ -90,3 +90,17 @@ def test_trends_stream_equals_the_batch_mart_after_a_restart(spark, data_root, s
     want = encounter_trends(stage_encounters(raw.encounters), bands, raw.payers).select(*got.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_read_tables_of_part_files(spark, data_root, scratch):
+    from carespark.streaming import jobs
+
+    rows = spark.read.parquet(f"{data_root}/sf0.001/encounters.parquet")
+    rows.repartition(5).write.parquet(f"{scratch}/encounters.parquet")
+    for folder in (scratch, f"{data_root}/sf0.001"):
+        stream = jobs.file_stream(spark, folder, "encounters")
+        name = "read_" + folder.replace("/", "_").replace("-", "_").replace(".", "_")
+        jobs.run_until_caught_up(
+            stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        )
+        assert spark.table(name).count() == rows.count()
