@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from carespark.llm.components import connected
 from carespark.llm.tables import computed, stored, table
 from carespark.llm.words import WordHashes, windows
+from carespark.operators.joins import size_checked
 
 SHINGLE = 5
 SIMILAR_PERCENT = 75
@@ -75,20 +76,20 @@ def described(docs: DataFrame) -> DataFrame:
 
 def posting_lists(members: DataFrame) -> DataFrame:
     """The members of every posting list of two or more, lists with equal members once."""
-    values = members.select("node", "class", "n_shingles", F.posexplode("signature").alias("at", "value"))
+    values = members.select("member", F.posexplode("signature").alias("at", "value"))
     common = values.groupBy("at", "value").agg(F.count("*").alias("size")).where("size > 1")
     shared = values.join(common, ["at", "value"])
     # Values of their own come first in a document's order, so they use up places.
     rank = F.expr(f"transform(array_sort(posted), (p, i) -> struct(p, i + {COORDINATES} - size(posted) AS place))")
     posted = (
-        shared.groupBy("node", "class", "n_shingles")
+        shared.groupBy("member")
         .agg(F.collect_list(F.struct("size", "at", "value")).alias("posted"))  # at most COORDINATES
-        .select("node", "class", "n_shingles", F.explode(rank).alias("r"))
+        .select("member", F.explode(rank).alias("r"))
         .where(F.col("r.place") <= COORDINATES - MATCHES)
-        .select("node", "class", "n_shingles", "r.p.at", "r.p.value")
+        .select("member", "r.p.at", "r.p.value")
     )
-    posted = stored(posted, "postings")
-    marks = [F.bit_xor(F.xxhash64(F.lit(k), "class")).alias(f"mark{k}") for k in (0, 1)]
+    posted = stored(posted.join(members.select("member", "n_shingles"), "member"), "postings")
+    marks = [F.bit_xor(F.xxhash64(F.lit(k), "member")).alias(f"mark{k}") for k in (0, 1)]
     lists = (
         posted.groupBy("at", "value")
         .agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"), *marks)
@@ -98,9 +99,7 @@ def posting_lists(members: DataFrame) -> DataFrame:
         .select("size", "shingles", "kept.*")
     )
     blocks = F.ceil(F.greatest(F.col("size") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    return posted.join(lists.withColumn("blocks", blocks), ["at", "value"]).select(
-        "node", "class", "at", "value", "blocks"
-    )
+    return posted.join(lists.withColumn("blocks", blocks), ["at", "value"]).select("member", "at", "value", "blocks")
 
 
 def linked(group: pd.DataFrame) -> pd.DataFrame:
@@ -144,7 +143,12 @@ def linked(group: pd.DataFrame) -> pd.DataFrame:
 def similar_links(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) that connect every pair of similar members, each confirmed on full sets."""
     lists = stored(posting_lists(members), "posting-lists")
-    texts = docs.join(lists.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select("text")
+    needed = members.join(lists.select("member").distinct(), "member").select(
+        "member", "node", "class", F.col("node").alias("doc_id")
+    )
+    # Few documents have anything near them, so their ids often fit a broadcast, and then
+    # the texts stay where they are.
+    texts = docs.join(size_checked(stored(needed, "listed-members")), "doc_id").drop("doc_id")
 
     def describer():
         hashes = WordHashes()
@@ -155,13 +159,14 @@ def similar_links(members: DataFrame, docs: DataFrame) -> DataFrame:
 
         return describe
 
-    sets = computed(texts, "text", describer, "class binary, signature array<int>, shingles binary")
+    sets = computed(texts, "text", describer, "found binary, signature array<int>, shingles binary")
+    sets = sets.where("found = class").drop("found", "class").dropDuplicates(["member"])
     # A long list is compared block by block: each member meets every block once.
     pairs = """transform(sequence(0, blocks - 1), b -> struct(
-        least(b, pmod(xxhash64(class), blocks)) AS low, greatest(b, pmod(xxhash64(class), blocks)) AS high))"""
-    dealt = lists.select("node", "class", "at", "value", F.explode(F.expr(pairs)).alias("pair"))
+        least(b, pmod(xxhash64(member), blocks)) AS low, greatest(b, pmod(xxhash64(member), blocks)) AS high))"""
+    dealt = lists.select("member", "at", "value", F.explode(F.expr(pairs)).alias("pair"))
     return (
-        dealt.join(sets.dropDuplicates(["class"]), "class")
+        dealt.join(sets, "member")
         .groupBy("at", "value", "pair")
         .applyInPandas(lambda group: linked(group[["node", "signature", "shingles"]]), "a long, b long")
     )
@@ -183,7 +188,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(
         real.withColumn("row", F.row_number().over(first))
         .where("row = 1")
-        .select("class", F.col("doc_id").alias("node"), "n_shingles", "signature"),
+        .select(
+            F.monotonically_increasing_id().alias("member"), "class", F.col("doc_id").alias("node"), "n_shingles", "signature"
+        ),
         "classes",
     )
     roots = connected(similar_links(classes, docs))
