@@ -21,11 +21,12 @@ from carespark.llm.tables import stored, table
 
 # The codebooks are fitted on at most so many vectors; every vector is indexed.
 SAMPLE = 20_000
-MAX_CENTROIDS = 256
-CELL = 16  # vectors a cell should hold on average
+CENTROIDS = 16  # in each half's codebook; more of them pay off for clearly clustered vectors
 ROUNDS = 12
-# A query visits cells until they hold this many times the square root of the entries.
-EFFORT = 12
+# Queries visit as large a share of the entries as finds this part of the true neighbours
+# of TRIALS vectors of the sample.
+RECALL = 0.96
+TRIALS = 300
 # Members and queries of a cell are compared in parts of about this size.
 PART = 4096
 
@@ -85,6 +86,20 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, want
     return cells
 
 
+def needed_share(points: np.ndarray, books: list[np.ndarray], count: int) -> float:
+    """Share of the nearest entries, by summed distance, that holds RECALL of the true neighbours."""
+    half = points.shape[1] - books[1].shape[1]
+    first, second = (quantise(part, book) for part, book in zip((points[:, :half], points[:, half:]), books))
+    shares = []
+    for k, query in enumerate(points[:TRIALS]):
+        scores = points @ query
+        scores[k] = -np.inf
+        near = np.argsort(-scores)[: min(count, len(points) - 1)]
+        distance = -(books[0] @ query[:half])[first] - (books[1] @ query[half:])[second]
+        shares.append(np.searchsorted(np.sort(distance), distance[near], "right") / len(points))
+    return float(np.quantile(np.concatenate(shares), RECALL)) if len(points) > 1 else 1.0
+
+
 def _best(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
     """The ``count`` best members for each query of one part of a cell."""
     if queries.empty or members.empty:
@@ -122,8 +137,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     points = np.array([r["vector"] for r in sample])
     half = (points.shape[1] + 1) // 2
-    size = int(min(MAX_CENTROIDS, max(1, round((total / CELL) ** 0.5))))
-    books = [codebook(part, size) for part in (points[:, :half], points[:, half:])]
+    books = [codebook(part, CENTROIDS) for part in (points[:, :half], points[:, half:])]
     width = len(books[1])
 
     def place(batches):
@@ -135,9 +149,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
 
     index = stored(entries.mapInPandas(place, "vector array<double>, entry long, cell long"), "vector-cells")
     sizes = np.zeros(len(books[0]) * width, np.int64)
-    for row in index.groupBy("cell").count().collect():  # at most MAX_CENTROIDS squared
+    for row in index.groupBy("cell").count().collect():  # at most CENTROIDS squared
         sizes[row["cell"]] = row["count"]
-    wanted = max(10 * count, round(EFFORT * total**0.5))
+    wanted = max(10 * count, round(needed_share(points, books, count) * total))
 
     def visit(batches):
         for batch in batches:
