@@ -27,8 +27,8 @@ REACH = 3.0
 MEASURES = {
     "symbols_per_word": ("n_symbols / n_words", 0.15, False),
     "chars_per_word": ("word_chars / n_words", 1.5, True),
-    "dup_line_share": ("n_dup_lines / n_lines", 0.2, False),
-    "repeat_share": ("n_repeat_words / n_words", 0.15, False),
+    "dup_line_share": ("n_dup_lines / n_lines", 0.5, False),
+    "repeat_share": ("n_repeat_words / n_words", 0.3, False),
 }
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
