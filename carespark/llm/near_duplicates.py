@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carespark.llm.components import connected
@@ -31,6 +31,8 @@ MATCHES = 20
 # Lists are compared in blocks of at most about so many documents and shingles.
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1 << 20
+# About so many members of a long list meet all others in the first pass.
+SCOUTS = 16
 
 _odd = np.random.default_rng(1).integers(0, 1 << 63, (2, COORDINATES), np.uint64)
 FACTORS, OFFSETS = _odd[0] | np.uint64(1), _odd[1]
@@ -98,20 +100,24 @@ def posting_lists(members: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("at", "value")).alias("kept"))
         .select("size", "shingles", "kept.*")
     )
-    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    return posted.join(lists.withColumn("blocks", blocks), ["at", "value"]).select("member", "at", "value", "blocks")
+    lists = lists.withColumn("blocks", blocks_for("size", "shingles"))
+    return posted.join(lists, ["at", "value"]).select("member", "at", "value", "size", "blocks")
+
+
+def blocks_for(size: str, shingles: str) -> Column:
+    """Blocks that so many members with so many shingles need."""
+    return F.ceil(F.greatest(F.col(size) / BLOCK_MEMBERS, F.col(shingles) / BLOCK_SHINGLES)).cast("int")
 
 
 def linked(group: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect all similar members of one block pair: (a, b) with a < b."""
+    """Links (a, b), a < b, that connect all similar members of different roots in one block."""
     group = group.sort_values("node")
-    nodes = group["node"].to_numpy()
+    nodes, roots = group["node"].to_numpy(), group["root"].to_numpy()
     marks = np.stack(group["signature"].to_list())
     matches = np.zeros((len(nodes), len(nodes)), np.uint8)
     for column in marks.T:
         matches += column[:, None] == column
-    near = matches >= MATCHES
-    np.fill_diagonal(near, False)
+    near = (matches >= MATCHES) & (roots[:, None] != roots)
     some = near.any(1)
     nodes, near = nodes[some], near[np.ix_(some, some)]
     sets = [np.frombuffer(s, np.uint64) for s, ok in zip(group["shingles"], some) if ok]
@@ -140,10 +146,9 @@ def linked(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def similar_links(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) that connect every pair of similar members, each confirmed on full sets."""
-    lists = stored(posting_lists(members), "posting-lists")
-    needed = members.join(lists.select("member").distinct(), "member").select(
+def full_sets(listed: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """member, node, signature and shingles of every ``member`` of ``listed``."""
+    needed = members.join(listed.select("member").distinct(), "member").select(
         "member", "node", "class", F.col("node").alias("doc_id")
     )
     # Few documents have anything near them, so their ids often fit a broadcast, and then
@@ -160,16 +165,58 @@ def similar_links(members: DataFrame, docs: DataFrame) -> DataFrame:
         return describe
 
     sets = computed(texts, "text", describer, "found binary, signature array<int>, shingles binary")
-    sets = sets.where("found = class").drop("found", "class").dropDuplicates(["member"])
-    # A long list is compared block by block: each member meets every block once.
-    pairs = """transform(sequence(0, blocks - 1), b -> struct(
-        least(b, pmod(xxhash64(member), blocks)) AS low, greatest(b, pmod(xxhash64(member), blocks)) AS high))"""
-    dealt = lists.select("member", "at", "value", F.explode(F.expr(pairs)).alias("pair"))
-    return (
-        dealt.join(sets, "member")
-        .groupBy("at", "value", "pair")
-        .applyInPandas(lambda group: linked(group[["node", "signature", "shingles"]]), "a long, b long")
+    return sets.where("found = class").drop("found", "class").dropDuplicates(["member"])
+
+
+def links_within(blocks: DataFrame) -> DataFrame:
+    """Links between the similar members of each block of each list, confirmed on full sets."""
+    return blocks.groupBy("at", "value", "block").applyInPandas(
+        lambda group: linked(group[["node", "root", "signature", "shingles"]]), "a long, b long"
+    )
+
+
+def still_apart(lists: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Blocks of the long lists that hold members of more than one component.
+
+    A block is a pair: some of the members outside the list's largest component, and some
+    of all its members. Every member outside meets every other member in one of them.
+    """
+    placed = (
+        lists.where("blocks > 1")
+        .join(members.select("member", "node", "n_shingles"), "member")
+        .join(roots, "node", "left")
+        .select("member", "at", "value", "blocks", "n_shingles", F.coalesce("root", "node").alias("root"))
+    )
+    placed = stored(placed, "long-lists")
+    outside = (
+        placed.groupBy("at", "value", "root")
+        .agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("at", "value")
+        .agg(F.max(F.struct("size", "shingles", "root")).alias("main"), F.sum("size").alias("size"), F.sum("shingles").alias("shingles"))
+        .selectExpr("at", "value", "main.root AS main", "size - main.size AS size", "shingles - main.shingles AS shingles")
+        .where("size > 0")
+        .select("at", "value", "main", blocks_for("size", "shingles").alias("parts"))
     )
+    pairs = """array_distinct(concat(
+        transform(sequence(0, parts - 1), p -> struct(p AS part, int(pmod(xxhash64(member), blocks)) AS block)),
+        transform(IF(root = main, array(), sequence(0, blocks - 1)),
+                  b -> struct(int(pmod(xxhash64(member), parts)) AS part, b AS block))))"""
+    return placed.join(outside, ["at", "value"]).select("member", "root", "at", "value", F.explode(F.expr(pairs)).alias("block"))
+
+
+def components_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the least node it is linked with, of all members with a similar one."""
+    lists = stored(posting_lists(members), "posting-lists")
+    first = f"""IF(blocks > 1 AND pmod(xxhash64(member, 1), size) < {SCOUTS},
+        sequence(0, blocks - 1), array(int(pmod(xxhash64(member), blocks))))"""
+    dealt = lists.select("member", "at", "value", F.explode(F.expr(first)).alias("block"))
+    sets = full_sets(lists, members, docs).withColumn("root", F.col("node"))
+    roots = connected(links_within(dealt.join(sets, "member")))
+    apart = stored(still_apart(lists, members, roots), "still-apart")
+    if apart.isEmpty():
+        return roots
+    more = links_within(apart.join(full_sets(apart, members, docs), "member"))
+    return connected(roots.toDF("a", "b").union(more))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -193,7 +240,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "classes",
     )
-    roots = connected(similar_links(classes, docs))
+    roots = components_of(classes, docs)
     named = classes.join(roots, "node", "left").select("class", F.coalesce("root", "node").alias("component_id"))
     found = real.select("doc_id", "n_shingles", "class").join(named, "class").drop("class")
     alone = about.where("n_shingles = 0 OR doc_id IS NULL").select(

@@ -28,9 +28,10 @@ def plain_components(ids, texts):
     return {i: (len(s), find(i)) for i, s in zip(ids, sets)}
 
 
-@pytest.mark.parametrize("block", [7, 1024])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, scouts", [(7, 0), (7, 2), (1024, 16)])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, block, scouts):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
+    monkeypatch.setattr(near_duplicates, "SCOUTS", scouts)
     rng = random.Random(8)
     texts = odd_texts()
     for family in range(6):
