@@ -100,10 +100,16 @@ def ingest_encounters(stream: DataFrame, sink: str, checkpoint: str) -> Streamin
 
 
 def dedup_observations(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Append each distinct observation row once, however far apart its repeats arrive."""
+    """Append each distinct observation row once, however far apart its repeats arrive.
+
+    The state holds a SHA-256 of each row, not the row. JSON of the values as text tells
+    all rows apart: it leaves out NULLs, quotes text and names every value.
+    """
     cols = S.columns("observations")
+    row = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in cols]), {"ignoreNullFields": "true"})
     return (
-        stream.select(*cols).dropDuplicates(cols).writeStream.format("parquet").outputMode("append")
+        stream.select(*cols, F.unhex(F.sha2(row, 256)).alias("_row_hash"))
+        .dropDuplicates(["_row_hash"]).drop("_row_hash").writeStream.format("parquet").outputMode("append")
         .option("path", sink).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
