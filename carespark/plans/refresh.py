@@ -11,7 +11,9 @@ Every write goes to a new version, so readers see either the previous or the
 new mart, never a half-written one. Restarting a stopped run with the same run
 id skips what the markers show as finished: a table loaded under that run is
 not loaded again, finished marts are not rebuilt, and tests always run again
-before any export. Exports are written only when every data test passes.
+before any export. Exports are written only when every data test passes; a run whose
+tests fail withdraws the exports of earlier runs. Every run loads the landing files
+anew: its batches replace what earlier runs loaded, so repeating a refresh repeats its result.
 """
 
 from __future__ import annotations
@@ -148,6 +150,8 @@ def export_marts(
         path = f"{export_folder(root, name)}/v={version}"
         mart = spark.read.parquet(f"{mart_folder(root, name)}/v={version}")
         if W.is_committed(spark, path):
+            if W.latest_version(spark, export_folder(root, name)) is None:
+                W.commit(spark, path)  # withdrawn since
             return mart.count()
         return export_csv(mart, export_folder(root, name), version, single_file)
 
@@ -183,7 +187,7 @@ def full_refresh(
         if W.read_marker(spark, _step(root, run_id, "load")) is None:
             if landing_dir is None:
                 raise ValueError("landing_dir is required unless skip_load is set")
-            load_tables(spark, landing_dir, root, batch=run_id, must_accept=True)
+            load_tables(spark, landing_dir, root, batch=run_id, must_accept=True, anew=True)
             done("load")
     raw = LoadedTables(spark, root)
     staged = Staged(raw, as_of)
@@ -200,6 +204,8 @@ def full_refresh(
         export_marts(spark, root, run_id)
         exported = True
         done("export")
+    else:
+        in_parallel({m: (lambda m=m: W.withdraw(spark, export_folder(root, m), run_id)) for m in MARTS})
     return spark.createDataFrame(
         [(m, rows[m], passed, exported) for m in MARTS],
         "mart_name string, rows bigint, tests_passed boolean, exported boolean",

@@ -191,12 +191,19 @@ def validate(
     return report
 
 
-def accepted_path(root: str, table: str, batch: str) -> str:
-    return f"{root}/raw/{table}/_accepted/batch={batch}"
+def accepted_path(root: str, table: str, batch: str, anew: bool = False) -> str:
+    return f"{root}/raw/{table}/_accepted/{'anew' if anew else 'batch'}={batch}"
+
+
+def accepted_markers(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Markers of the batches that make up the table: the last one that began it anew and those after it."""
+    names = W.list_markers(spark, f"{root}/raw/{table}/_accepted", "*")
+    begun = [i for i, n in enumerate(names) if n.startswith("anew=")]
+    return names[begun[-1] :] if begun else names
 
 
 def accepted_batches(spark: SparkSession, root: str, table: str) -> list[str]:
-    return [n.split("=", 1)[1] for n in W.list_markers(spark, f"{root}/raw/{table}/_accepted", "batch")]
+    return [n.split("=", 1)[1] for n in accepted_markers(spark, root, table)]
 
 
 def read_raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -211,29 +218,33 @@ def read_raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 def raw_row_count(spark: SparkSession, root: str, table: str) -> int:
     """Rows of a raw table, from the acceptance markers (no data scan)."""
     total = 0
-    for b in accepted_batches(spark, root, table):
-        marker = W.read_marker(spark, accepted_path(root, table, b))
+    for name in accepted_markers(spark, root, table):
+        marker = W.read_marker(spark, f"{root}/raw/{table}/_accepted/{name}")
         total += int(marker["rows"]) if marker else 0
     return total
 
 
 def load_batch(
-    spark: SparkSession, typed: DataFrame, root: str, table: str, batch: str
+    spark: SparkSession, typed: DataFrame, root: str, table: str, batch: str, anew: bool = False
 ) -> dict:
-    """Validate a typed batch against the raw layer and append it whole, or reject it whole."""
-    if W.read_marker(spark, accepted_path(root, table, batch)) is not None:
-        marker = W.read_marker(spark, accepted_path(root, table, batch))
+    """Validate a typed batch against the raw layer and append it whole, or reject it whole.
+
+    With ``anew`` an accepted batch takes the place of the table's earlier batches.
+    """
+    accepted = accepted_path(root, table, batch, anew)
+    marker = W.read_marker(spark, accepted)
+    if marker is not None:
         return {"table_name": table, "rows": int(marker["rows"]), "accepted": True, "resumed": True}
     staged = f"{root}/raw/{table}/batch={batch}"
     typed.write.mode("overwrite").parquet(staged)
     written = spark.read.parquet(staged)
-    existing = read_raw_table(spark, root, table) if table in S.KEYED_TABLES else None
+    existing = read_raw_table(spark, root, table) if table in S.KEYED_TABLES and not anew else None
     parents = {
         p: read_raw_table(spark, root, p) for c, _, p in S.REFERENCES if c == table
     }
     report = validate(spark, written, table, existing, parents)
     if report["accepted"]:
-        W.write_marker(spark, accepted_path(root, table, batch), rows=report["rows"], table=table)
+        W.write_marker(spark, accepted, rows=report["rows"], table=table)
     return {"table_name": table, **report, "resumed": False}
 
 
@@ -280,12 +291,14 @@ def load_tables(
     batch: str,
     table: str | None = None,
     must_accept: bool = False,
+    anew: bool = False,
 ) -> DataFrame:
     """Load one table or all of them, parents first; one row per table with ``rows_loaded``.
 
     A missing file is skipped (0 rows). Loading is repeatable: a table whose
     batch was already accepted under ``batch`` is not loaded again. With ``must_accept``
     a rejected table raises ``RejectedTables`` before tables that refer to it are loaded.
+    With ``anew`` each loaded table holds only this load's rows; a table without a file keeps its own.
     """
     from carespark.session import in_parallel
 
@@ -297,7 +310,7 @@ def load_tables(
         typed = read_landing(spark, landing_dir, t)
         if typed is None:
             return None
-        report = load_batch(spark, typed, root, t, batch)
+        report = load_batch(spark, typed, root, t, batch, anew)
         if must_accept and not report["accepted"]:
             raise RejectedTables(f"{t} was rejected: {report}")
         return int(report["rows"]) if report["accepted"] else 0

@@ -11,7 +11,9 @@ table and a restarted job can tell finished steps from unfinished ones:
   ``<folder>/_committed/v=<id>/``, exists; the marker is written after the data
   write has finished, so a failed or interrupted write is never read.
 
-Ids sort in time order, so "newest" is the greatest id. Markers are listed with
+* A ``withdrawn=<id>`` marker beside them takes back all versions committed before it.
+
+"Newest" is the version whose marker was written last. Markers are listed with
 Spark's ``binaryFile`` source, which works on any Hadoop file system.
 """
 
@@ -31,7 +33,10 @@ def new_run_id() -> str:
 
 
 def list_markers(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Names (``<prefix>=<id>``) of the marker outputs directly under ``folder``, oldest first."""
+    """Names (``<prefix>=<id>``) of the marker outputs directly under ``folder``, oldest first.
+
+    The prefix ``*`` takes markers of every kind.
+    """
     try:
         files = spark.read.format("binaryFile").load(f"{folder}/{prefix}=*/part-*").select("path", "modificationTime").collect()
     except AnalysisException:
@@ -40,7 +45,7 @@ def list_markers(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     for r in files:
         name = r.path.rstrip("/").split("/")[-2]
         written[name] = max(r.modificationTime, written.get(name, r.modificationTime))
-    return sorted((n for n in written if n.startswith(prefix + "=")), key=lambda n: (written[n], n))
+    return sorted(written, key=lambda n: (written[n], n))
 
 
 def marker_exists(spark: SparkSession, path: str) -> bool:
@@ -66,6 +71,11 @@ def commit(spark: SparkSession, path: str, **fields) -> None:
     write_marker(spark, f"{folder}/_committed/{name}", version=name, **fields)
 
 
+def withdraw(spark: SparkSession, folder: str, run_id: str) -> None:
+    """Leave ``folder`` without a current version until the next commit; no files are removed."""
+    write_marker(spark, f"{folder}/_committed/withdrawn={run_id}", run_id=run_id)
+
+
 def write_version(df: DataFrame, folder: str, version: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as version ``version`` of ``folder`` and commit it.
 
@@ -82,9 +92,9 @@ def write_version(df: DataFrame, folder: str, version: str, fmt: str = "parquet"
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest committed version of ``folder``, or None."""
-    names = committed_children(spark, folder)
-    return f"{folder}/{names[-1]}" if names else None
+    """Path of the newest committed version of ``folder``; None if there is none or it was withdrawn."""
+    names = list_markers(spark, f"{folder}/_committed", "*")
+    return f"{folder}/{names[-1]}" if names and names[-1].startswith("v=") else None
 
 
 def read_latest(spark: SparkSession, folder: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:

@@ -63,6 +63,23 @@ def test_failing_data_test_blocks_the_export(spark, data_root, scratch):
         assert W.latest_version(spark, f"{scratch}/wh/marts/{m}") is not None  # marts are still replaced
 
 
+def test_a_repeated_refresh_repeats_its_result_and_a_failing_one_withdraws_exports(spark, data_root, scratch):
+    source, root = f"{data_root}/sf0.001", f"{scratch}/wh"
+    good = write_landing(spark, source, f"{scratch}/good", lambda p: p.withColumn("gender", F.coalesce("gender", F.lit("F"))))
+    bad = write_landing(spark, source, f"{scratch}/bad", lambda p: p.withColumn("gender", F.lit(None).cast("string")))
+    first, second = ({tuple(r) for r in refresh.full_refresh(spark, root, run, good).collect()} for run in ("r9", "r10"))
+    assert first == second and all(r[3] for r in first)
+    raw = RawTables(spark, source)
+    for t in S.LOAD_ORDER:
+        assert L.raw_row_count(spark, root, t) == L.read_raw_table(spark, root, t).count() == raw.table(t).count()
+    exports = f"{root}/exports/encounter_trends"
+    assert W.latest_version(spark, exports).endswith("v=r10")
+    refresh.full_refresh(spark, root, "r11", bad)
+    assert W.latest_version(spark, exports) is None
+    refresh.full_refresh(spark, root, "r12", good)
+    assert W.latest_version(spark, exports).endswith("v=r12")
+
+
 def test_incremental_refresh_equals_a_full_rebuild(spark, data_root):
     raw = RawTables(spark, f"{data_root}/sf0.01")
     before, arrived = {}, {}
