@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carespark.llm.tables import stored, table
+from carespark.llm.tables import may_be_sampled, stored, table
 
 # The codebooks are fitted on at most so many vectors; every vector is indexed.
 SAMPLE = 20_000
@@ -132,7 +132,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     spark = vectors.sparkSession
     entries = stored(vectors.groupBy("vector").agg(F.min("id").alias("entry")), "vector-entries")
     total = entries.count()
-    sample = entries.orderBy(F.xxhash64("entry"), "entry").limit(SAMPLE).collect()
+    place = F.xxhash64("entry")
+    sample = entries.where(may_be_sampled(place, SAMPLE, total)).orderBy(place, "entry").limit(SAMPLE).collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     points = np.array([r["vector"] for r in sample])

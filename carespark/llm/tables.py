@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def may_be_sampled(place: Column, size: int, total: int) -> Column:
+    """True for the rows among which the ``size`` least 64-bit hashes ``place`` of ``total`` lie.
+
+    Filtering by it before ``orderBy(place).limit(size)`` keeps every task from sending
+    ``size`` rows of its own to the driver.
+    """
+    share = (size + 8 * size**0.5) / max(total, 1)
+    return place <= F.lit(min(int(share * 2**64) - 2**63, 2**63 - 1))
+
+
 def computed(df: DataFrame, column: str, make: Callable[[], Callable[[object], Iterable]], schema: str) -> DataFrame:
     """``df`` with ``column`` replaced by the columns of ``schema``, computed from its values.
 

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.llm.tables import table
+from carespark.llm.tables import may_be_sampled, table
 from carespark.session import workspace
 
 DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
@@ -91,6 +91,7 @@ def build_dictionary(pages: DataFrame, date: str) -> bytes:
     sample = (
         pages.where("html IS NOT NULL")
         .select("page_id", "url", F.substring("html", place.cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("part"), F.xxhash64("page_id", "html").alias("at"))
+        .where(may_be_sampled(F.col("at"), SAMPLE_PAGES, pages.count()))
         .orderBy("at", "page_id", "url")
         .limit(SAMPLE_PAGES)
     )
