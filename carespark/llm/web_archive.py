@@ -103,12 +103,13 @@ def build_dictionary(pages: DataFrame, date: str) -> bytes:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def write_archives(pages: DataFrame, path: str, smallest: int = 0, captured: datetime | None = None) -> None:
+def write_archives(pages: DataFrame, path: str, smallest: int = 0, captured: datetime | None = None, archive_rows: int = 64) -> None:
     """Write a record for every page (page_id, url, html) to archives in the new folder ``path``.
 
     Of pages with equal payloads of at least ``smallest`` bytes, the one with the largest
     page_id is a response and the others revisit it. Rows that repeat this page are
-    responses too. A null html is an empty payload, a null page_id ranks lowest.
+    responses too. A null html is an empty payload, a null page_id ranks lowest. An archive
+    holds at most ``archive_rows`` rows of the writer, each of a megabyte or one longer record.
     """
     spark = pages.sparkSession
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -122,15 +123,14 @@ def write_archives(pages: DataFrame, path: str, smallest: int = 0, captured: dat
         .where("copies > 1")
     )
     revisited = F.when(~F.col("last").eqNullSafe(F.col("page_id")), F.col("last"))
-    # Rebalancing gives archives of the advised partition size, however common a payload is.
-    dealt = keyed.join(last, "payload", "left").select("page_id", "url", "html", revisited.alias("last")).hint("rebalance")
+    marked = keyed.join(last, "payload", "left").select("page_id", "url", "html", revisited.alias("last"))
 
     def compress(batches):
         content = zstandard.ZstdCompressionDict(words.value)
         content.precompute_compress(level=LEVEL)
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=content)
-        held = [DICTIONARY_FRAME, len(words.value).to_bytes(4, "little"), words.value]
-        size = 0
+        opening = [DICTIONARY_FRAME, len(words.value).to_bytes(4, "little"), words.value]
+        held, size, rows = [*opening], 0, 0
 
         def row():
             return pa.RecordBatch.from_arrays([pa.array([b"".join([*held, LINE_FEED_FRAME])], pa.binary())], ["data"])
@@ -142,11 +142,14 @@ def write_archives(pages: DataFrame, path: str, smallest: int = 0, captured: dat
                 size += len(held[-1])
                 if size >= ROW_BYTES:
                     yield row()
-                    held, size = [], 0
+                    rows += 1
+                    held, size = [] if rows % archive_rows else [*opening], 0
         if size:
             yield row()
 
-    dealt.mapInArrow(compress, "data binary").select(F.col("data").cast("string")).write.text(path)
+    rows = marked.mapInArrow(compress, "data binary").select(F.col("data").cast("string"))
+    # The writer starts a new file after so many rows, so archives stay small in partitions of any size.
+    rows.write.option("maxRecordsPerFile", archive_rows).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import glob
+import random
 
 import zstandard
 
@@ -45,6 +46,14 @@ def test_each_record_is_a_frame_of_its_own(spark, scratch):
     assert found == 20
 
 
+def test_every_archive_of_a_large_partition_can_be_read_alone(spark, scratch):
+    made_up = [(i, None, random.Random(i).randbytes(300_000).hex(), "") for i in range(24)]
+    web_archive.write_archives(spark.createDataFrame(made_up, PAGES).coalesce(1), scratch + "/warc", archive_rows=2)
+    assert len(glob.glob(scratch + "/warc/part-*")) > 3
+    rows = web_archive.read_archives(spark, scratch + "/warc").collect()
+    assert {(r.page_id, r.payload.decode()) for r in rows} == {(p[0], p[2]) for p in made_up}
+
+
 def test_small_payloads_and_no_pages(spark, scratch):
     pages = spark.createDataFrame([(1, "", "same", ""), (2, "", "same", "")], PAGES)
     web_archive.write_archives(pages, scratch + "/small", smallest=5)
