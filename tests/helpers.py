@@ -36,6 +36,8 @@ def norm(v):
 
     if v is None or isinstance(v, bool):
         return v
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, Decimal):
         return ("n", round(float(v), 6))
     if isinstance(v, float):
