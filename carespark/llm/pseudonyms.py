@@ -17,9 +17,26 @@ from carespark.llm.tables import table
 ROUNDS = 8
 KEY_SETTING = "spark.carespark.pseudonymKey"
 
-CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# What may follow a card or phone number: other numbers too, but not the rest of a longer code.
+END = r"(?!\w|-\w{5})"
+# Cards by the groups they are written in. Groups of four can run on into other groups of
+# four and a last short one; card() finds the cards among them.
+CARD = (
+    r"(?<![\w.+-])(?:\d{4}(?:[ -]\d{4}){3}(?:[ -](?!\d{4}[/-]\d\d[/-]\d\d(?!\d)|(?:\d{4}[ -]){1,2}\d{5})\d{4})*"
+    r"(?:[ -]\d{1,3}(?![\w/-]|\.\d))?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}[ -]\d{4}[ -]\d{5}"
+    rf"|\d{{4}}(?:[ -]\d{{3}}){{3}}|\d{{6}}[ -]\d{{13}}|\d{{8}}[ -]\d{{8}}|\d{{13,19}}){END}"
+)
+# Countries whose phone numbers all have the same number of digits.
+PHONE_DIGITS = {8: "45|47|65", 9: "31|33|34|41|48|61|351", 10: "1|7|44|52|90|91", 11: "86"}
+FIXED_PHONE = "|".join(rf"(?:{c})(?:[ .-]?\(0\))?(?:[ .()-]{{0,2}}\d){{{n}}}{END}" for n, c in PHONE_DIGITS.items())
+# Numbers of their own after a phone number of any other length.
+NEXT_NUMBER = (
+    r"(?:\d+/\d|(?:\d{1,3}(?:\.\d{1,3}){3}|\d{4}-\d\d-\d\d|\d\d[.-]\d\d[.-]\d{4}|\d{3}-\d\d-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+    r"|\d{4}(?:[ -]\d{4}){3}(?![ -]\d{4})|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d))"
+)
 PHONE = (
-    r"(?<![\w.])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w-])"
+    rf"(?<![\w.])\+(?:{FIXED_PHONE}"
+    rf"|\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[.-]?| (?!{NEXT_NUMBER}))\d{{2,4}}){{1,4}}(?![\w-]))"
     r"|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])"
 )
 SOCIAL_SECURITY = r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?![\w-])"
@@ -27,7 +44,10 @@ ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}([-/])\d{2}\1\d{2}|\d{2}([./-])\d{2}\2\d{4})(?![\w/-]|\.\d)"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}"
 # What stands before a credential, and the credential.
-BEFORE_CREDENTIAL = r"\bAKIA|\b(?:[Pp]assword|passwd|pwd|[Ss]ecret|[Tt]oken|api_?key|API_?KEY)\s{0,2}[=:]\s{0,2}[\x22']?"
+BEFORE_CREDENTIAL = (
+    r"(?<![A-Za-z0-9])AKIA|(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
+    r"[\x22']?\s{0,2}[=:]\s{0,2}[\x22']?"
+)
 CREDENTIAL = rf"(?:{BEFORE_CREDENTIAL})[A-Za-z0-9+/_-]{{8,}}"
 NUMBERS = "|".join([EMAIL, DATE, SOCIAL_SECURITY, ADDRESS, PHONE, CARD])
 # Where a date matches several of these, the first one counts.
@@ -80,9 +100,23 @@ def check_digit(number: str) -> str:
 
 
 def card(value: str, key: str) -> str:
-    body = characters(value, key, first="1", last="1")
+    """SQL: ``value`` with the cards in it replaced, which are those whose check digit is right.
+
+    In groups of four, a card can begin at any group. It has four groups or also the short
+    last one; the longer reading comes first only for issuers of such long numbers.
+    """
+    body = characters("card", key, first="1", last="1")
     new = let(body, "n", f"concat(substring(n, 1, length(n) - 1), {check_digit('n')})")
-    return f"if(right({value}, 1) = {check_digit(value)}, {new}, {value})"
+    four, more = "struct(g * 5 + 1 AS a, 19 AS n)", f"struct(g * 5 + 1 AS a, length({value}) - g * 5 AS n)"
+    long_first = f"substring({value}, g * 5 + 1, 2) RLIKE '^(5[06-8]|6)'"
+    groups = f"sequence(0, cast((length({value}) - 19) div 5 AS int))"
+    spans = f"""if({value} RLIKE '^[0-9]{{4}}([ -][0-9]{{4}}){{3}}',
+        filter(flatten(transform({groups}, g -> if({long_first}, array({more}, {four}), array({four}, {more})))), x -> x.n < 24),
+        array(struct(1 AS a, length({value}) AS n)))"""
+    taken = f"struct(concat(s.done, substring({value}, s.at, x.a - s.at), {new}) AS done, x.a + x.n AS at)"
+    found = let(f"substring({value}, x.a, x.n)", "card", f"if(x.a >= s.at AND right(card, 1) = {check_digit('card')}, {taken}, s)")
+    return f"""aggregate({spans}, struct('' AS done, 1 AS at), (s, x) -> {found},
+        s -> concat(s.done, substring({value}, s.at)))"""
 
 
 def address(value: str, key: str) -> str:
