@@ -130,6 +130,17 @@ def tokenizer_source(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
+def encoded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``docs`` with the token ``ids`` of each text in place of ``text``; a null text has none."""
+    source = tokenizer_source(docs.sparkSession, tokenizer)
+
+    def encoder():
+        bpe = loaded(source.value)
+        return lambda text: (np.concatenate([np.empty(0, "i4"), *bpe.encode(text or "")]).astype("i4"),)
+
+    return computed(docs, "text", encoder, "ids array<int>")
+
+
 def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Token count and the hashes of the ids and of the text decoded from them.
 

@@ -78,18 +78,18 @@ def plan(counts: np.ndarray) -> np.ndarray:
 
 
 def pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """doc_id, piece, start, length and ids_crc32 of every piece of every document."""
+    """doc_id, piece, start, length and token ``ids`` of every piece of every document."""
     source = tokenizer_source(docs.sparkSession, tokenizer)
 
     def cutter():
         bpe = loaded(source.value)
 
         def cut(text: str | None):
-            ids = np.concatenate([*bpe.encode(text or ""), [END_OF_DOCUMENT]]).astype("<u4")
+            ids = np.concatenate([*bpe.encode(text or ""), [END_OF_DOCUMENT]]).astype("i4")
             first = len(ids) % SEQUENCE or SEQUENCE
             starts = [0, *range(first, len(ids), SEQUENCE)]
             ends = [*starts[1:], len(ids)]
-            return ([(k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(starts, ends))],)
+            return ([(k, a, b - a, ids[a:b]) for k, (a, b) in enumerate(zip(starts, ends))],)
 
         return cut
 
@@ -97,7 +97,7 @@ def pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         docs.select("doc_id", "text"),
         "text",
         cutter,
-        "cuts array<struct<piece: int, start: long, length: long, ids_crc32: long>>",
+        "cuts array<struct<piece: int, start: long, length: long, ids: array<int>>>",
     )
     return cut.select("doc_id", F.inline("cuts"))
 
@@ -105,17 +105,17 @@ def pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 def _ranked(cut: DataFrame, total: int) -> DataFrame:
     """``cut`` with ``rank``: each piece's number, from 0, among those of its length."""
     blocks = total // BLOCK + 1
-    dealt = cut.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, piece, ids_crc32), {blocks})"))
+    dealt = cut.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, piece, ids), {blocks})"))
     sizes = dealt.groupBy("length", "block").agg(F.count("*").alias("size"))
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
-    inside = Window.partitionBy("length", "block").orderBy("doc_id", "piece", "start", "ids_crc32")
+    inside = Window.partitionBy("length", "block").orderBy("doc_id", "piece", "start", "ids")
     numbered = dealt.withColumn("number", F.row_number().over(inside) - 1)
     return numbered.join(starts, ["length", "block"]).select(*cut.columns, (F.col("first") + F.col("number")).alias("rank"))
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every piece of every document with its sequence and its offset there.
+    """Every piece of every document with its token ids, its sequence and its offset there.
 
     A document is its token ids and an end token; one of over SEQUENCE tokens is cut so
     that only its first piece can be short. A null or empty text is the end token alone.
@@ -140,10 +140,19 @@ def pack(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     return _ranked(cut, int(counts.sum())).mapInArrow(
         placed,
-        "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
+        "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long",
     )
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of ``documents`` in sequences of SEQUENCE tokens."""
-    return pack(table(spark, data_dir, "documents"))
+    """All of ``documents`` in sequences of SEQUENCE tokens, with a checksum for each piece's ids."""
+
+    def checksums(batches):
+        for batch in batches:
+            place = batch.schema.get_field_index("ids")
+            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch.column(place)]
+            yield batch.set_column(place, "ids_crc32", pa.array(sums, pa.int64()))
+
+    packed = pack(table(spark, data_dir, "documents"))
+    names = ["ids_crc32 long" if n == "ids" else f"{n} {kind}" for n, kind in packed.dtypes]
+    return packed.mapInArrow(checksums, ", ".join(names))

@@ -33,7 +33,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of the documents with their places in training sequences."""
+    """The documents' token ids in pieces, with their places in training sequences."""
     return packing.pack(docs)
 
 

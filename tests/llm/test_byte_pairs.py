@@ -53,3 +53,12 @@ def test_round_trip_equals_the_library(spark, both):
         assert r.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert byte_pairs.round_trip(no_documents(spark), str(FILE)).collect() == []
+
+
+def test_encoded_documents_hold_their_ids(spark, both):
+    texts = odd_texts()
+    rows = byte_pairs.encoded(documents(spark, texts).select("doc_id", "text"), str(FILE)).collect()
+    assert len(rows) == len(texts) + 4
+    for r in rows:
+        text = ("a text without an id" if r.doc_id is None else texts[r.doc_id]) or ""
+        assert r.ids == both[1].encode(text, add_special_tokens=False).ids

@@ -1,4 +1,7 @@
+import numpy as np
+
 import corpus_pipeline
+from carespark.llm import byte_pairs
 from tests.llm.cases import documents, no_documents, odd_texts, words
 
 
@@ -21,6 +24,9 @@ def test_stages_take_effect_and_keep_columns(spark, scratch):
     assert "jane.doe" not in kept[7] and kept[8] == good[8]
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.collect()} == set(kept)
+    bpe = byte_pairs.StreamingBpe(byte_pairs.tokenizer_source(spark).value)
+    ids = {r.doc_id: np.array(r.ids) for r in packed.where("piece = 0").collect()}
+    assert all("".join(bpe.decode([ids[i][:-1]])) == kept[i] for i in range(200))
     no_documents(spark).write.parquet(scratch + "/none/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(scratch + "/none/labels.parquet")
     assert corpus_pipeline.run(spark, scratch + "/none").collect() == []

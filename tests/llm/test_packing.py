@@ -51,6 +51,14 @@ def test_documents_fill_sequences_without_gaps(spark, monkeypatch):
         parts = sorted(by_document[i], key=lambda r: r.piece)[:: 2 if i < 3 else 1]  # the first rows are repeated
         assert sum(r.length for r in parts) == len(ids)
         for r in parts:
-            assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
+            assert r.ids == ids[r.start : r.start + r.length].tolist()
             assert r.length == packing.SEQUENCE or r.piece == 0
     assert packing.pack(no_documents(spark)).collect() == []
+
+
+def test_checksums_are_those_of_the_packed_ids(spark, scratch):
+    documents(spark, odd_texts()).write.parquet(f"{scratch}/documents.parquet")
+    rows = packing.run_pack_documents(spark, scratch).collect()
+    packed = packing.pack(spark.read.parquet(f"{scratch}/documents.parquet")).collect()
+    expected = sorted((str(r.doc_id), r.piece, r.length, zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in packed)
+    assert sorted((str(r.doc_id), r.piece, r.length, r.ids_crc32) for r in rows) == expected
