@@ -7,6 +7,11 @@ elements become optional, and runs of like elements become repeated groups. The
 for text in the finished wrapper are judged once per host, and each page gives the texts
 it has in the places of the article.
 
+An element that is marked as the article is taken whole. On pages without one, text that
+the host's pages share is part of their frame and left out. In a place that every page has
+once, that is text on most pages: a category on some of them is content. In optional and
+repeated places, where notices and menus come and go, a smaller share is enough.
+
 Pages with equal outlines are counted together first, and a large host's outlines are
 aligned in several groups before these meet, so no host is too large for a task.
 """
@@ -15,8 +20,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -27,6 +34,8 @@ from carespark.llm.tables import computed, table
 
 GROUPS = 16  # first round of alignments per host
 LONGEST_REPEAT = 4  # neighbouring elements that can repeat together
+# Text is shared if it is on this part of a host's pages, and on three of them or on all.
+SHARED = 0.25
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -188,41 +197,70 @@ def outline(html: str | None) -> str:
     return json.dumps(fold(open_nodes[0]), separators=(",", ":"))
 
 
-def places(wrapper: list, path: str = "") -> Iterator[str]:
-    """Paths of the wrapper's places for text."""
-    for name, _, inside in wrapper:
+def places(wrapper: list, path: str = "", loose: bool = False) -> Iterator[tuple[str, bool]]:
+    """Paths of the wrapper's places for text, and whether each is optional or repeated."""
+    for name, optional, inside in wrapper:
+        free = loose or bool(optional) or name == "()"
         if name[0] == "#":
-            yield f"{path}/{name}"
+            yield f"{path}/{name}", free
         else:
-            yield from places(inside, path if name == "()" else f"{path}/{name}")
-
-
-def judged(wrapper: list) -> dict[str, int]:
-    """Places of the article (2) and those that serve where a page has no article (1)."""
-    found = {}
-    for place in places(wrapper):
-        elements = place.split("/")[1:-1]
-        article = next((i for i, e in enumerate(elements) if e[-1] == "*"), None)
-        heading = [e for e in elements[:article] if e.split(".")[0] == "header"]  # of the page, not of the article
-        if not heading and not any(e[-1] == "!" for e in elements):
-            if article is not None:
-                found[place] = 2
-            elif place[-2:] != "#a":
-                found[place] = 1
+            yield from places(inside, path if name == "()" else f"{path}/{name}", free)
+
+
+@lru_cache(1 << 14)
+def role(place: str) -> int:
+    """2 for places of a marked article, 1 for those that serve where a page has none, else 0."""
+    elements = place.split("/")[1:-1]
+    article = next((i for i, e in enumerate(elements) if e[-1] == "*"), None)
+    heading = [e for e in elements[:article] if e.split(".")[0] == "header"]  # of the page, not of the article
+    if heading or any(e[-1] == "!" for e in elements):
+        return 0
+    return 2 if article is not None else int(place[-2:] != "#a")
+
+
+def judged(wrapper: list) -> dict[str, tuple[int, bool]]:
+    """The role of each place that has one, and whether the place is optional or repeated."""
+    found: dict[str, tuple[int, bool]] = {}
+    for place, loose in places(wrapper):
+        if kind := role(place):
+            found[place] = kind, loose or place in found
     return found
 
 
-def article(html: str | None, roles: dict[str, int]) -> str:
-    """The page's texts in the article's places, joined by empty lines."""
-    path, texts = [""], {1: [], 2: []}
+def texts(html: str | None) -> Iterator[tuple[str, str]]:
+    """The place and the text of every text of the page."""
+    path = [""]
     for kind, value in walk(html or ""):
         if kind == "+":
             path.append(f"{path[-1]}/{value}")
         elif kind == "-":
             path.pop()
-        elif role := roles.get(f"{path[-1]}/{kind}"):
-            texts[role].append(value)
-    return "\n\n".join(texts[2] or texts[1])
+        else:
+            yield f"{path[-1]}/{kind}", value
+
+
+def digest(place: str, text: str) -> int:
+    data = f"{place} {text}".encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+def article(html: str | None, roles: dict[str, tuple[int, bool]], shared: Collection[int], usual: Collection[int]) -> str:
+    """The page's texts in the article's places, joined by empty lines.
+
+    ``shared`` and ``usual`` are digests of texts on several and on most pages of the host.
+    A page that has nothing else keeps them.
+    """
+    marked, others = [], []
+    for place, text in texts(html):
+        kind, loose = roles.get(place, (0, False))
+        if kind == 2:
+            marked.append(text)
+        elif kind:
+            others.append((place, text, loose))
+    if not marked:
+        own = [t for place, t, loose in others if digest(place, t) not in (shared if loose else usual)]
+        marked = own or [t for _, t, _ in others]
+    return "\n\n".join(marked)
 
 
 def host(url: Column) -> Column:
@@ -244,6 +282,26 @@ def wrappers(pages: DataFrame) -> DataFrame:
     return some.groupBy("host").applyInPandas(aligned, "host string, wrapper string")
 
 
+def shared_texts(pages: DataFrame) -> DataFrame:
+    """``host`` and digests of its ``shared`` and ``usual`` texts outside of marked articles.
+
+    Only texts on a fixed part of the pages are kept, so their number follows the length
+    of a host's pages and not their count.
+    """
+
+    def found(html: str | None) -> tuple[list[int]]:
+        return (list({digest(place, text) for place, text in texts(html) if role(place) == 1}),)
+
+    digests = computed(pages, "html", lambda: found, "digests array<long>")
+    counts = digests.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").count().where("count > 1")
+    both = counts.join(pages.groupBy("host").agg(F.count("*").alias("pages")), "host")
+    return (
+        both.where(f"count >= greatest(least(pages, 3), pages * {SHARED})")
+        .groupBy("host")
+        .agg(F.collect_list("digest").alias("shared"), F.expr("collect_list(if(count * 2 > pages, digest, NULL))").alias("usual"))
+    )
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url, the main ``text`` and its length for every page (page_id, url, html).
 
@@ -251,22 +309,23 @@ def extract(pages: DataFrame) -> DataFrame:
     Repeated rows give repeated results; other columns of ``pages`` are ignored.
     """
     hosted = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    joined = hosted.join(wrappers(hosted.select("host", "html")), "host", "left")
+    sources = hosted.select("host", "html")
+    joined = hosted.join(wrappers(sources).join(shared_texts(sources), "host", "left"), "host", "left")
 
     def extractor():
-        known: dict[str, dict[str, int]] = {}
+        known: dict[str, dict[str, tuple[int, bool]]] = {}
 
         def text(page: dict) -> tuple[str, int]:
             if page["wrapper"] not in known:
                 if len(known) >= 1000:
                     known.clear()
                 known[page["wrapper"]] = judged(json.loads(page["wrapper"]))
-            found = article(page["html"], known[page["wrapper"]])
+            found = article(page["html"], known[page["wrapper"]], page["shared"] or (), page["usual"] or ())
             return found, len(found)
 
         return text
 
-    both = joined.select("page_id", "url", F.struct("html", "wrapper").alias("page"))
+    both = joined.select("page_id", "url", F.struct("html", "wrapper", "shared", "usual").alias("page"))
     return computed(both, "page", extractor, "text string, n_chars long")
 
 

@@ -33,6 +33,22 @@ def test_articles_are_extracted_whole(spark):
     assert page_wrappers.extract(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_text_that_pages_share_is_no_article(spark):
+    # Made-up pages without a marked article: a category, a menu, a notice on some pages, a closing line.
+    rows, expected = [], {}
+    for n in range(24):
+        own = [f"Topic {n % 3}", *(f"Paragraph {n}.{k}" for k in range(1 + n % 4))]
+        notice = "<div>We close early today</div>" * (n % 3 == 0)
+        body = "".join(f"<div>{t}</div>" for t in own[1:])
+        html = f"<body><h2>{own[0]}</h2><ul><li>Start<li>Contact us</ul>{notice}{body}<p>Made with care</p>"
+        rows.append((n, f"https://plain.example/{n}", html, "", ""))
+        expected[n] = "\n\n".join(own)
+    rows.append((24, "https://alone.example", "<body><p>Made with care</p>", "", ""))
+    expected[24] = "Made with care"
+    found = page_wrappers.extract(spark.createDataFrame(rows, PAGES)).collect()
+    assert {r.page_id: r.text for r in found} == expected
+
+
 def test_wrappers_have_repeated_and_optional_parts():
     one = json.loads(page_wrappers.outline("<ul><li>a<li>b<li>c</ul><p>x"))
     two = json.loads(page_wrappers.outline("<ul><li>a</ul><table><tr><td>1</table><p>x"))
