@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +23,14 @@ from carespark.llm.tables import computed, stored, table
 
 SEQUENCE = 1024
 END_OF_DOCUMENT = 2
-# Ranks are counted in blocks of about so many pieces, so that a very common length
-# isn't numbered by one task.
-BLOCK = 1 << 14
 
 
 def fill(counts: np.ndarray) -> tuple[list[int], int]:
-    """The lengths of the next sequence, and how many pieces of ``counts`` allow it how often."""
+    """The lengths of the next sequence, and how often the pieces of ``counts`` allow it.
+
+    Pieces of up to a sixth of a sequence take no part in the swap: they fit into most
+    gaps, and the last sequences need them.
+    """
     left, room, chosen = counts.copy(), len(counts) - 1, []
     lengths = np.arange(len(counts))
 
@@ -44,6 +46,7 @@ def fill(counts: np.ndarray) -> tuple[list[int], int]:
     if len(chosen) > 1:
         short = chosen[-1]
         gap = room + short
+        left[: len(counts) // 6 + 1] = 0
         firsts = np.flatnonzero(left[: gap + 1])
         seconds = longest()[gap - firsts]
         alone = (seconds == firsts) & (left[firsts] < 2)  # the same piece can't fill both places
@@ -77,54 +80,54 @@ def plan(counts: np.ndarray) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """doc_id, piece, start, length and token ``ids`` of every piece of every document."""
+def pieces(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Every piece of every document: doc_id, piece, start, length, a checksum and the token ``ids``.
+
+    ``number`` counts the pieces of equal length within a ``block``, the rows of one task.
+    Once written, the numbers stay what they are, so that nobody has to sort the pieces.
+    """
     source = tokenizer_source(docs.sparkSession, tokenizer)
 
     def cutter():
         bpe = loaded(source.value)
+        block, seen = TaskContext.get().partitionId(), np.zeros(SEQUENCE + 1, np.int64)
 
         def cut(text: str | None):
-            ids = np.concatenate([*bpe.encode(text or ""), [END_OF_DOCUMENT]]).astype("i4")
+            ids = np.concatenate([*bpe.encode(text or ""), [END_OF_DOCUMENT]]).astype("<u4")
             first = len(ids) % SEQUENCE or SEQUENCE
-            starts = [0, *range(first, len(ids), SEQUENCE)]
-            ends = [*starts[1:], len(ids)]
-            return ([(k, a, b - a, ids[a:b]) for k, (a, b) in enumerate(zip(starts, ends))],)
+            found = []
+            for k, end in enumerate(range(first, len(ids) + 1, SEQUENCE)):
+                part = ids[max(0, end - SEQUENCE) if k else 0 : end]
+                row = (k, end - len(part), len(part), zlib.crc32(part.tobytes()), block, int(seen[len(part)]))
+                found.append((*row, part.astype("i4")) if with_ids else row)
+                seen[len(part)] += 1
+            return (found,)
 
         return cut
 
-    cut = computed(
-        docs.select("doc_id", "text"),
-        "text",
-        cutter,
-        "cuts array<struct<piece: int, start: long, length: long, ids: array<int>>>",
-    )
+    fields = "piece: int, start: long, length: long, ids_crc32: long, block: int, number: long"
+    fields += ", ids: array<int>" if with_ids else ""
+    cut = computed(docs.select("doc_id", "text"), "text", cutter, f"cuts array<struct<{fields}>>")
     return cut.select("doc_id", F.inline("cuts"))
 
 
-def _ranked(cut: DataFrame, total: int) -> DataFrame:
-    """``cut`` with ``rank``: each piece's number, from 0, among those of its length."""
-    blocks = total // BLOCK + 1
-    dealt = cut.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, piece, ids), {blocks})"))
-    sizes = dealt.groupBy("length", "block").agg(F.count("*").alias("size"))
-    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("length", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
-    inside = Window.partitionBy("length", "block").orderBy("doc_id", "piece", "start", "ids")
-    numbered = dealt.withColumn("number", F.row_number().over(inside) - 1)
-    return numbered.join(starts, ["length", "block"]).select(*cut.columns, (F.col("first") + F.col("number")).alias("rank"))
-
-
-def pack(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every piece of every document with its token ids, its sequence and its offset there.
+def pack(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Every piece of every document with its checksum, its sequence, its offset there and its token ids.
 
     A document is its token ids and an end token; one of over SEQUENCE tokens is cut so
     that only its first piece can be short. A null or empty text is the end token alone.
     Repeated rows are packed each on their own; other columns of ``docs`` are ignored.
+    Without ``with_ids`` only the plan is made, and no token is written or moved.
     """
-    cut = stored(pieces(docs, tokenizer), "pieces")
+    cut = stored(pieces(docs, tokenizer, with_ids), "pieces")
+    sizes = cut.groupBy("length", "block").agg(F.count("*").alias("size"))
+    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("first", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    # Written, the table has a known size: Spark broadcasts it only while it is small.
+    sizes = stored(sizes, "piece-sizes")
     counts = np.zeros(SEQUENCE + 1, np.int64)
-    for row in cut.groupBy("length").count().collect():  # at most SEQUENCE rows
-        counts[row["length"]] = row["count"]
+    for row in sizes.groupBy("length").agg(F.sum("size").alias("size")).collect():  # at most SEQUENCE rows
+        counts[row["length"]] = row["size"]
     places = plan(counts)
 
     def placed(batches):
@@ -138,21 +141,15 @@ def pack(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 batch.columns[:-1] + found, [*batch.schema.names[:-1], "sequence_id", "offset"]
             )
 
-    return _ranked(cut, int(counts.sum())).mapInArrow(
-        placed,
-        "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long",
+    ranked = cut.join(sizes.select("length", "block", "first"), ["length", "block"]).withColumn(
+        "rank", F.col("first") + F.col("number")
     )
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+    ranked = ranked.select(*columns, "rank")
+    schema = ", ".join(f"{n} {kind}" for n, kind in ranked.dtypes[:-1])
+    return ranked.mapInArrow(placed, f"{schema}, sequence_id long, offset long")
 
 
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of ``documents`` in sequences of SEQUENCE tokens, with a checksum for each piece's ids."""
-
-    def checksums(batches):
-        for batch in batches:
-            place = batch.schema.get_field_index("ids")
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch.column(place)]
-            yield batch.set_column(place, "ids_crc32", pa.array(sums, pa.int64()))
-
-    packed = pack(table(spark, data_dir, "documents"))
-    names = ["ids_crc32 long" if n == "ids" else f"{n} {kind}" for n, kind in packed.dtypes]
-    return packed.mapInArrow(checksums, ", ".join(names))
+    return pack(table(spark, data_dir, "documents"), with_ids=False)

@@ -14,6 +14,21 @@ def test_fill_swaps_the_shortest_piece_for_two():
     assert sorted(packing.fill(counts)[0]) == [3, 6]  # one piece can't be used twice
 
 
+def best_fit_decreasing(counts):
+    """Sequences that the longest piece first, each into the fullest sequence with room, would take."""
+    size = len(counts) - 1
+    free, sequences = np.zeros(size + 1, np.int64), 0
+    for length in np.repeat(np.arange(size + 1), counts)[::-1]:
+        fitting = np.flatnonzero(free[length:])
+        if len(fitting):
+            free[length + fitting[0]] -= 1
+            free[fitting[0]] += 1
+        else:
+            sequences += 1
+            free[size - length] += 1
+    return sequences
+
+
 def test_plan_places_every_piece_once():
     rng = np.random.default_rng(4)
     for _ in range(20):
@@ -30,13 +45,12 @@ def test_plan_places_every_piece_once():
         for parts in room.values():
             ends = np.cumsum([n for _, n in sorted(parts)])
             assert [p for p, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 64
-        assert len(room) <= 1.02 * (counts * np.arange(65)).sum() / 64 + 2
+        assert len(room) <= best_fit_decreasing(counts)
 
 
-def test_documents_fill_sequences_without_gaps(spark, monkeypatch):
-    monkeypatch.setattr(packing, "BLOCK", 16)
+def test_documents_fill_sequences_without_gaps(spark):
     texts = odd_texts() + [" ".join(words(i, 5 + i * 7 % 300)) for i in range(150)] + ["same text"] * 60
-    docs = documents(spark, texts)
+    docs = documents(spark, texts).repartition(5)
     bpe = byte_pairs.StreamingBpe(byte_pairs.tokenizer_source(spark).value)
     rows = packing.pack(docs).collect()
     by_document, by_sequence = {}, {}
