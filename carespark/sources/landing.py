@@ -3,7 +3,8 @@
 Steps per table, parents first:
 
 1. scan the CSV as text (no type inference; only an empty field is NULL),
-2. lower-case the headers and apply the aliases (``START`` -> ``start_time``),
+2. lower-case the headers, apply the aliases (``START`` -> ``start_time``) and match the
+   rest ignoring underscores (``SERVICEDATE`` -> ``service_date``),
 3. keep the declared columns, adding absent ones as NULL,
 4. convert to the declared types (ids lower-cased), with shape checks so that
    e.g. a bare ``2020`` is not taken for a date,
@@ -70,9 +71,12 @@ def header_mapping(table: str, headers: list[str]) -> list[tuple]:
     (source and position None).
     """
     declared = S.columns(table)
+    run_together = {c.replace("_", ""): c for c in declared}
     rows, seen = [], set()
     for pos, h in enumerate(headers, start=1):
         target = normalize_header(h)
+        if target not in declared:
+            target = run_together.get(target.replace("_", ""))
         if target in declared and target not in seen:
             rows.append((h, target, pos))
             seen.add(target)
@@ -121,7 +125,7 @@ def _convert(c: str, t, is_uuid: bool) -> tuple:
 def convert(conformed: DataFrame, table: str) -> DataFrame:
     """Typed columns plus ``_bad`` (count of values that failed to convert in the row)."""
     schema: StructType = S.TABLES[table]
-    uuid_cols = set(S.UUID_COLUMNS[table])
+    uuid_cols = set(S.uuid_columns(table))
     typed, bad = [], []
     for f in schema.fields:
         value, failed = _convert(f.name, f.dataType, f.name in uuid_cols)
@@ -138,11 +142,34 @@ def check_types(conformed: DataFrame, table: str) -> DataFrame:
     """
     structs = []
     for f in S.TABLES[table].fields:
-        _, failed = _convert(f.name, f.dataType, f.name in S.UUID_COLUMNS[table])
+        _, failed = _convert(f.name, f.dataType, f.name in S.uuid_columns(table))
         structs.append(F.when(failed, F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("value"))))
     return conformed.select(F.explode(F.filter(F.array(*structs), lambda x: x.isNotNull())).alias("_v")).select("_v.*")
 
 
+def type_profile(conformed: DataFrame, table: str) -> DataFrame:
+    """Per declared column of ``table``: its non-empty landing values and those unfit for its type.
+
+    All columns are counted in a single pass over the file.
+    """
+    names = S.columns(table)
+    counts = []
+    for f in S.TABLES[table].fields:
+        _, failed = _convert(f.name, f.dataType, f.name in S.uuid_columns(table))
+        counts += [F.count(f.name).alias(f"{f.name}_checked"), F.count_if(failed).alias(f"{f.name}_bad")]
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_checked").alias("values_checked"), F.col(f"{c}_bad").alias("bad_values"))
+        for c in names
+    ]
+    return conformed.agg(*counts).select(F.lit(table).alias("table_name"), F.inline(F.array(*columns)))
+
+
+def check_landing_types(spark: SparkSession, landing_dir: str, tables: list[str]) -> DataFrame:
+    """``type_profile`` of the landing files of ``tables``, before anything is loaded."""
+    profiles = [type_profile(conform(scan_csv(spark, f"{landing_dir}/{t}.csv"), t), t) for t in tables]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def _count(df: DataFrame) -> int:
     return df.count()
 
@@ -151,7 +178,7 @@ def validate(
     spark: SparkSession, batch: DataFrame, table: str, existing: DataFrame | None, parents: dict[str, DataFrame]
 ) -> dict:
     """Violation counts of a typed batch: conversion, required columns, keys and references."""
-    required = S.REQUIRED[table]
+    required = S.required_columns(table)
     if "_bad" not in batch.columns:
         batch = batch.withColumn("_bad", F.lit(0))
     stats = batch.agg(
@@ -166,7 +193,7 @@ def validate(
         "key_violations": 0,
         "orphans": 0,
     }
-    if table in S.KEYED_TABLES:
+    if S.is_keyed(table):
         keys = batch.select("id")
         if existing is not None:
             keys = keys.unionByName(existing.select(X.lower_id("id").alias("id")))
@@ -177,8 +204,7 @@ def validate(
         batch.where(F.col(column).isNotNull())
         .join(parents[parent].select(X.lower_id("id").alias(column)).distinct(), column, "left_anti")
         .select(F.lit(column).alias("_ref"))
-        for child, column, parent in S.REFERENCES
-        if child == table
+        for column, parent in S.parents(table)
     ]
     if orphan_sets:
         report["orphans"] = _count(reduce(DataFrame.unionByName, orphan_sets))
@@ -238,10 +264,8 @@ def load_batch(
     staged = f"{root}/raw/{table}/batch={batch}"
     typed.write.mode("overwrite").parquet(staged)
     written = spark.read.parquet(staged)
-    existing = read_raw_table(spark, root, table) if table in S.KEYED_TABLES and not anew else None
-    parents = {
-        p: read_raw_table(spark, root, p) for c, _, p in S.REFERENCES if c == table
-    }
+    existing = read_raw_table(spark, root, table) if S.is_keyed(table) and not anew else None
+    parents = {p: read_raw_table(spark, root, p) for _, p in S.parents(table)}
     report = validate(spark, written, table, existing, parents)
     if report["accepted"]:
         W.write_marker(spark, accepted, rows=report["rows"], table=table)
@@ -250,7 +274,7 @@ def load_batch(
 
 def typed_batch(df: DataFrame, table: str) -> DataFrame:
     """An already-typed batch (e.g. from Parquet) in the declared layout, ids lower-cased."""
-    uuid_cols = set(S.UUID_COLUMNS[table])
+    uuid_cols = set(S.uuid_columns(table))
     return df.select(
         *[
             (X.lower_id(f.name) if f.name in uuid_cols else F.col(f.name)).cast(f.dataType).alias(f.name)
@@ -292,8 +316,9 @@ def load_tables(
     table: str | None = None,
     must_accept: bool = False,
     anew: bool = False,
+    levels: list[list[str]] = S.LOAD_LEVELS,
 ) -> DataFrame:
-    """Load one table or all of them, parents first; one row per table with ``rows_loaded``.
+    """Load one table or all of ``levels``, parents first; one row per table with ``rows_loaded``.
 
     A missing file is skipped (0 rows). Loading is repeatable: a table whose
     batch was already accepted under ``batch`` is not loaded again. With ``must_accept``
@@ -302,7 +327,7 @@ def load_tables(
     """
     from carespark.session import in_parallel
 
-    levels = [[table]] if table else S.LOAD_LEVELS
+    levels = [[table]] if table else levels
     loaded: dict[str, int] = {}
     any_file = False
 
@@ -321,7 +346,7 @@ def load_tables(
             loaded[t] = n or 0
     if not any_file:
         raise FileNotFoundError(f"no landing CSV under {landing_dir}")
-    order = [table] if table else S.LOAD_ORDER
+    order = sorted(loaded, key=list(S.TABLES).index)
     return spark.createDataFrame([(t, loaded[t]) for t in order], "table_name string, rows_loaded bigint")
 
 

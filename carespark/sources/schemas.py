@@ -1,4 +1,4 @@
-"""Declared layout of the ten raw tables: column types, keys, required columns and references.
+"""Declared layout of the raw tables: column types, keys, required columns and references.
 
 This is the data dictionary the loader, the quality checks and the staging
 layer share. Column order is the declared order; the load order lists parents
@@ -80,6 +80,41 @@ TABLES: dict[str, StructType] = {
         ("date_time", TS), ("patient", S), ("encounter", S), ("code", I), ("description", S),
         ("base_cost", MONEY),
     ),
+    "allergies": _schema(
+        ("start_time", D), ("stop_time", D), ("patient", S), ("encounter", S), ("code", S),
+        ("system", S), ("description", S), ("type", S), ("category", S), ("reaction1", S),
+        ("description1", S), ("severity1", S), ("reaction2", S), ("description2", S), ("severity2", S),
+    ),
+    "careplans": _schema(
+        ("id", S), ("start_time", D), ("stop_time", D), ("patient", S), ("encounter", S), ("code", S),
+        ("description", S), ("reasoncode", S), ("reasondescription", S),
+    ),
+    "devices": _schema(
+        ("start_time", TS), ("stop_time", TS), ("patient", S), ("encounter", S), ("code", S),
+        ("description", S), ("udi", S),
+    ),
+    "payer_transitions": _schema(
+        ("patient", S), ("memberid", S), ("start_year", I), ("end_year", I), ("payer", S),
+        ("secondary_payer", S), ("plan_ownership", S), ("owner_name", S),
+    ),
+    "claims": _schema(
+        ("id", S), ("patient_id", S), ("provider_id", S), ("primary_patient_insurance_id", S),
+        ("secondary_patient_insurance_id", S), ("department_id", I), ("patient_department_id", I),
+        *((f"diagnosis{k}", S) for k in range(1, 9)), ("referring_provider_id", S), ("appointment_id", S),
+        ("current_illness_date", D), ("service_date", D), ("supervising_provider_id", S),
+        ("status1", S), ("status2", S), ("statusp", S), ("outstanding1", MONEY), ("outstanding2", MONEY),
+        ("outstandingp", MONEY), ("lastbilleddate1", D), ("lastbilleddate2", D), ("lastbilleddatep", D),
+        ("healthcare_claim_type_id1", I), ("healthcare_claim_type_id2", I),
+    ),
+    "claims_transactions": _schema(
+        ("id", S), ("claim_id", S), ("charge_id", I), ("patient_id", S), ("type", S), ("amount", MONEY),
+        ("method", S), ("from_date", D), ("to_date", D), ("place_of_service", S), ("procedure_code", S),
+        ("modifier1", S), ("modifier2", S), *((f"diagnosis_ref{k}", I) for k in range(1, 5)), ("units", I),
+        ("department_id", I), ("notes", S), ("unit_amount", MONEY), ("transfer_out_id", I), ("transfer_type", S),
+        ("payments", MONEY), ("adjustments", MONEY), ("transfers", MONEY), ("outstanding", MONEY),
+        ("appointment_id", S), ("line_note", S), ("patient_insurance_id", S), ("fee_schedule_id", I),
+        ("provider_id", S), ("supervising_provider_id", S),
+    ),
 }
 
 # Parents first: a table is loaded after every table it references.
@@ -150,6 +185,44 @@ UUID_COLUMNS: dict[str, list[str]] = {
     "immunizations": ["patient", "encounter"],
 }
 
+# The care, insurance and billing extracts, which load on top of the ten tables above.
+FURTHER_ORDER = ["allergies", "careplans", "devices", "payer_transitions", "claims", "claims_transactions"]
+FURTHER_LEVELS = [FURTHER_ORDER[:-1], FURTHER_ORDER[-1:]]
+FURTHER_KEYED = ["claims", "claims_transactions"]
+FURTHER_REQUIRED: dict[str, list[str]] = {
+    "allergies": ["start_time", "patient"],
+    "careplans": ["start_time", "patient"],
+    "devices": ["start_time", "patient"],
+    "payer_transitions": ["patient"],
+    "claims": ["id", "patient_id"],
+    "claims_transactions": ["id"],
+}
+FURTHER_REFERENCES: list[tuple[str, str, str]] = [
+    *((t, column, parent) for t in ("allergies", "careplans", "devices")
+      for column, parent in (("patient", "patients"), ("encounter", "encounters"))),
+    ("payer_transitions", "patient", "patients"),
+    ("payer_transitions", "payer", "payers"),
+    ("payer_transitions", "secondary_payer", "payers"),
+    ("claims", "patient_id", "patients"),
+    ("claims", "provider_id", "providers"),
+    ("claims_transactions", "claim_id", "claims"),
+    ("claims_transactions", "patient_id", "patients"),
+    ("claims_transactions", "provider_id", "providers"),
+]
+FURTHER_UUID_COLUMNS: dict[str, list[str]] = {
+    "allergies": ["patient", "encounter"],
+    "careplans": ["id", "patient", "encounter"],
+    "devices": ["patient", "encounter"],
+    "payer_transitions": ["patient", "payer", "secondary_payer"],
+    "claims": [
+        "id", "patient_id", "provider_id", "primary_patient_insurance_id", "secondary_patient_insurance_id",
+        "referring_provider_id", "appointment_id", "supervising_provider_id",
+    ],
+    "claims_transactions": [
+        "id", "claim_id", "patient_id", "appointment_id", "patient_insurance_id", "provider_id", "supervising_provider_id",
+    ],
+}
+
 # Landing-file header aliases, applied after lower-casing headers.
 HEADER_ALIASES = {"start": "start_time", "stop": "stop_time", "date": "date_time"}
 
@@ -166,3 +239,20 @@ EVENT_TIME = {
 
 def columns(table: str) -> list[str]:
     return [f.name for f in TABLES[table].fields]
+
+
+def is_keyed(table: str) -> bool:
+    return table in KEYED_TABLES or table in FURTHER_KEYED
+
+
+def required_columns(table: str) -> list[str]:
+    return (REQUIRED | FURTHER_REQUIRED)[table]
+
+
+def uuid_columns(table: str) -> list[str]:
+    return (UUID_COLUMNS | FURTHER_UUID_COLUMNS)[table]
+
+
+def parents(table: str) -> list[tuple[str, str]]:
+    """(column, parent table) for each reference of ``table``."""
+    return [(column, parent) for child, column, parent in REFERENCES + FURTHER_REFERENCES if child == table]

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespark.session import configure
+from carespark.session import configure, workspace
 from carespark.sources.schemas import TABLES
 
 
@@ -15,6 +15,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written once to the shared folder and read back.
+
+    Later steps don't depend on the executors that computed them, and Spark knows their
+    true size. Iterative jobs need both.
+    """
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class RawTables:
     """Lazy access to the raw tables of one data folder."""
 

@@ -16,6 +16,8 @@ unfinished micro-batch and skips finished ones.
   per-group cost moments kept from earlier batches (a versioned table) and the
   earlier rows of the same batch, then writes the updated moments. Versions are
   keyed by batch id, so a replayed batch rewrites exactly what it wrote before.
+* Claim balances and each patient's latest observations are keyed tables that every
+  micro-batch is merged into (see ``merged``).
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from carespark.operators.staging import stage_encounters, stage_patients
 from carespark.session import configure, workspace
 from carespark.sources import schemas as S
 from carespark.sources import warehouse as W
+from carespark.streaming.merged import MergedTable
 
 TREND_KEYS = [
     "encounter_year", "encounter_month", "encounter_class", "encounter_type",
@@ -62,6 +65,13 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def merge_stream(rows: DataFrame, table: MergedTable, checkpoint: str) -> StreamingQuery:
+    """Merge every micro-batch of ``rows`` into ``table``."""
+    return (
+        rows.writeStream.foreachBatch(table.merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+
+
 def _version_id(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
@@ -246,15 +256,62 @@ def alerts_result(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- latest observation
 
 
+def latest_observations(spark: SparkSession, folder: str) -> MergedTable:
+    """Each patient's latest value per code; of rows at the same time, the greatest value and unit."""
+    keys = ["patient_id", "loinc_code"]
+    return MergedTable(
+        spark, folder, "patient_id string, loinc_code string, latest struct<date_time: timestamp, value: string, units: string>",
+        keys, lambda rows: rows.groupBy(*keys).agg(F.max("latest").alias("latest")),
+    )
+
+
 def latest_observation_query(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Each patient's latest value per code, kept current as observations arrive."""
-    latest = stream.groupBy(X.lower_id("patient").alias("patient_id"), F.col("code").alias("loinc_code")).agg(
-        F.max(F.struct("date_time", "value", "units")).alias("_latest")
+    """Keep ``latest_observations`` current as observations arrive, late ones included."""
+    rows = stream.select(
+        X.lower_id("patient").alias("patient_id"), F.col("code").alias("loinc_code"),
+        F.struct("date_time", "value", "units").alias("latest"),
     )
-    return (
-        latest.writeStream.outputMode("complete").foreachBatch(_complete_to_versions(out))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return merge_stream(rows, latest_observations(stream.sparkSession, out), checkpoint)
+
+
+def latest_observation_result(spark: SparkSession, out: str) -> DataFrame:
+    return latest_observations(spark, out).read().select(
+        "patient_id", "loinc_code", F.col("latest.date_time").alias("observed_at"), "latest.value", "latest.units"
+    )
+
+
+# ---------------------------------------------------------------- claim balances
+
+
+def claim_sums(spark: SparkSession, folder: str) -> MergedTable:
+    """Transactions and money per claim."""
+    money = ["charged", "paid", "adjusted"]
+    return MergedTable(
+        spark, folder, "claim_id string, transaction_count bigint, " + ", ".join(f"{c} decimal(38,2)" for c in money), ["claim_id"],
+        lambda rows: rows.groupBy("claim_id").agg(
+            F.sum("transaction_count").alias("transaction_count"), *[F.sum(c).cast("decimal(38,2)").alias(c) for c in money]
+        ),
+    )
+
+
+def claim_balance_query(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep ``claim_sums`` current as billing transactions arrive; those without a claim are left out."""
+
+    def of(kind: str, column: str):
+        value = F.when(F.col("type") == kind, F.col(column))
+        return F.coalesce(value, F.lit(0)).cast("decimal(38,2)")
+
+    rows = stream.where("claim_id IS NOT NULL").select(
+        X.lower_id("claim_id").alias("claim_id"), F.lit(1).cast("bigint").alias("transaction_count"),
+        of("CHARGE", "amount").alias("charged"), of("PAYMENT", "payments").alias("paid"), of("ADJUSTMENT", "adjustments").alias("adjusted"),
     )
+    return merge_stream(rows, claim_sums(stream.sparkSession, out), checkpoint)
+
+
+def claim_balances(spark: SparkSession, out: str) -> DataFrame:
+    """What is charged, paid and adjusted per claim, and what is still open (negative if overpaid)."""
+    balance = F.col("charged") - F.col("paid") - F.col("adjusted")
+    return claim_sums(spark, out).read().select("*", balance.cast("decimal(38,2)").alias("balance"))
 
 
 # ---------------------------------------------------------------- (spark, data_dir) jobs
@@ -294,3 +351,15 @@ def run_stream_cost_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFr
     base = workspace(spark, "alerts")
     run_until_caught_up(alert_query(file_stream(spark, data_dir, "encounters"), f"{base}/out", f"{base}/chk"))
     return alerts_result(spark, f"{base}/out")
+
+
+def run_latest_observation_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = workspace(spark, "latest-observations")
+    run_until_caught_up(latest_observation_query(file_stream(spark, data_dir, "observations"), f"{base}/out", f"{base}/chk"))
+    return latest_observation_result(spark, f"{base}/out")
+
+
+def run_stream_claim_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = workspace(spark, "claim-balances")
+    run_until_caught_up(claim_balance_query(file_stream(spark, data_dir, "claims_transactions"), f"{base}/out", f"{base}/chk"))
+    return claim_balances(spark, f"{base}/out")

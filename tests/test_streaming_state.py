@@ -4,12 +4,14 @@ import glob
 import os
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from carespark.operators.reports import latest_observation_per_patient
 from carespark.sources import warehouse as W
 from carespark.streaming import jobs as J
-from helpers import rows_of, ts, uid
+from helpers import money, rows_of, ts, uid
 
 
 def land(spark, rows, table, src, scratch, n):
@@ -38,9 +40,7 @@ def test_latest_observation_stream_keeps_the_newest_row(spark, scratch):
     J.run_until_caught_up(J.latest_observation_query(J.file_stream(spark, src, "observations"), out, chk))
     land(spark, second, "observations", src, scratch, 1)
     J.run_until_caught_up(J.latest_observation_query(J.file_stream(spark, src, "observations"), out, chk))
-    got = W.read_latest(spark, out).select(
-        "patient_id", "loinc_code", F.col("_latest.date_time").alias("observed_at"),
-        F.col("_latest.value").alias("value"), F.col("_latest.units").alias("units"))
+    got = J.latest_observation_result(spark, out)
     want = latest_observation_per_patient(rows_of(spark, "observations", first + second))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     b = [r for r in got.collect() if r.loinc_code == "b"][0]
@@ -104,3 +104,53 @@ def test_streams_read_tables_of_part_files(spark, data_root, scratch):
             stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
         )
         assert spark.table(name).count() == rows.count()
+
+
+def test_claim_balances_are_the_same_for_any_batches_and_restarts(spark, scratch, monkeypatch):
+    # Made-up transactions, with late, repeated and overpaid ones and some without a claim or amount.
+    kinds = [("CHARGE", "amount"), ("PAYMENT", "payments"), ("ADJUSTMENT", "adjustments"), ("TRANSFERIN", "amount"), ("charge", "amount")]
+    rows = []
+    for i in range(90):
+        kind, column = kinds[i * 7 % 5]
+        claim = None if i % 17 == 0 else uid(i % 6).upper() if i % 4 == 0 else uid(i % 6)
+        rows.append({"id": uid(i), "claim_id": claim, "type": kind, column: None if i % 13 == 0 else money(i)})
+    want = {}
+    for r in rows:
+        if r["claim_id"]:
+            sums = want.setdefault(r["claim_id"].lower(), [0, 0, 0, 0])
+            sums[0] += 1
+            for k, (kind, column) in enumerate(kinds[:3], 1):
+                sums[k] += (r.get(column) or 0) if r["type"] == kind else 0
+    want = sorted((c, n, a, b, e, a - b - e) for c, (n, a, b, e) in want.items())
+    for cuts in ([0, 90], [0, 1, 30, 31, 90]):
+        base = f"{scratch}/{len(cuts)}"
+        os.makedirs(f"{base}/in")
+
+        def run():
+            stream = J.file_stream(spark, f"{base}/in", "claims_transactions", max_files_per_trigger=1)
+            J.run_until_caught_up(J.claim_balance_query(stream, f"{base}/out", f"{base}/chk"))
+
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            land(spark, rows[a:b], "claims_transactions", f"{base}/in", base, k)
+            if k == 2:  # the batch is merged, but the stream stops before it notes that
+                with monkeypatch.context() as broken:
+                    merge = J.MergedTable.merge
+
+                    def stop(self, df, batch_id):
+                        merge(self, df, batch_id)
+                        raise RuntimeError("stopped")
+
+                    broken.setattr(J.MergedTable, "merge", stop)
+                    with pytest.raises(Exception):
+                        run()
+            run()
+        assert sorted(map(tuple, J.claim_balances(spark, f"{base}/out").collect())) == want
+
+
+def test_a_merge_writes_only_the_buckets_it_touches(spark, scratch):
+    table = J.claim_sums(spark, scratch)
+    row = lambda claim: (claim, 1, money(5), money(0), money(0))
+    table.merge(spark.createDataFrame([row(str(i)) for i in range(500)], table.schema), 0)
+    table.merge(spark.createDataFrame([row("7")], table.schema), 1)
+    assert len(glob.glob(f"{scratch}/v=*1/bucket=*")) == 1 < len(glob.glob(f"{scratch}/v=*0/bucket=*"))
+    assert {r.claim_id: r.transaction_count for r in table.read().collect()} == {str(i): 1 + (i == 7) for i in range(500)}
