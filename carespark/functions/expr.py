@@ -170,7 +170,7 @@ def exact_deviation_test(
     ``V = (n - 1)*w + r`` and ``e = (n*x - s)^2 - z^2*n*w`` it is the same as
     ``e * (n - 1) >= z^2 * n * r``, which holds if ``e >= z^2*n`` and fails if ``e < 0``,
     so the product is only needed for small ``e``. A value too large even for this
-    raises an error.
+    raises an error, as products do in ANSI mode (see ``session.configure``).
 
     Returns ``(positive_spread, flag, z_double)``: ``V > 0``, the exact test,
     and the score as a double for display.
@@ -182,9 +182,7 @@ def exact_deviation_test(
     square = F.lit(Decimal(int(z2 * factor))).cast(whole)
 
     def times(a: Column, b: Column) -> Column:
-        product = F.try_multiply(a, b).cast(whole)
-        lost = a.isNotNull() & b.isNotNull() & product.isNull()
-        return F.when(lost, F.raise_error(F.lit("the deviation test needs more than 38 digits"))).otherwise(product)
+        return (a * b).cast(whole)
 
     v = times(n0, q0) - times(s0, s0)
     others = F.greatest(n0 - 1, F.lit(1).cast(whole))

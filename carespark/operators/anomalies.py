@@ -77,11 +77,13 @@ def cost_peer_statistics(stg_encounters: DataFrame) -> DataFrame:
 
 
 def encounter_cost_anomalies(
-    stg_encounters: DataFrame, bands: DataFrame | None = None, z: float = COST_Z, min_peers: int = MIN_PEERS
+    stg_encounters: DataFrame, bands: DataFrame | None = None, z: float = COST_Z, min_peers: int = MIN_PEERS,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Score every encounter's claim cost against its peer group.
 
     ``bands`` adds each patient's age band, gender and state; without it these are NULL.
+    ``keep`` names further columns of the encounters to return.
 
     Score 0 when the class or type is NULL or the peer deviation is NULL or 0;
     NULL when the cost is NULL; the flag needs a positive deviation, at least
@@ -114,6 +116,7 @@ def encounter_cost_anomalies(
         F.when(F.coalesce(has_sd & big_enough, F.lit(False)), F.when(~cost_null, flag))
         .otherwise(F.lit(False))
         .alias("is_cost_anomaly"),
+        *(keep or []),
     )
 
 

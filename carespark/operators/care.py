@@ -7,6 +7,8 @@ who holds a large share of all rows weighs no more than their distinct facts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -147,6 +149,42 @@ def incidence_rates(conditions: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def care_summary(patients: DataFrame, encounters: DataFrame, current: dict[str, DataFrame]) -> DataFrame:
+    """One row per living patient: the last encounter and, for each table of ``current``, its open codes.
+
+    A row without a stop is open. Lists hold one entry per distinct code in code-point
+    order, with the first of its trimmed descriptions; a patient without any has an empty
+    list. Rows are reduced to distinct codes before they are collected, so no list grows
+    with the number of a patient's rows.
+    """
+    parts = [
+        df.where("stop_time IS NULL AND code IS NOT NULL").select(
+            X.lower_id("patient").alias("patient_id"), F.lit(name).alias("kind"), "code", F.trim("description").alias("description")
+        )
+        for name, df in current.items()
+    ]
+    codes = reduce(DataFrame.unionByName, parts).groupBy("patient_id", "kind", "code").agg(F.min("description").alias("description"))
+    entry = F.struct("code", "description")
+    lists = codes.groupBy("patient_id").agg(
+        *[F.sort_array(F.collect_list(F.when(F.col("kind") == name, entry))).alias(name) for name in current]
+    )
+    last = encounters.groupBy(X.lower_id("patient").alias("patient_id")).agg(F.max("start_time").alias("last_encounter"))
+    none = F.array().cast("array<struct<code: string, description: string>>")
+    return (
+        patients.where("deathdate IS NULL")
+        .select(X.lower_id("id").alias("patient_id"))
+        .join(last, "patient_id", "left")
+        .join(lists, "patient_id", "left")
+        .select("patient_id", "last_encounter", *[F.coalesce(name, none).alias(name) for name in current])
+    )
+
+
+def run_patient_care_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    tables = ["conditions", "medications", "allergies", "careplans", "devices"]
+    return care_summary(raw.patients, raw.encounters, {t: raw.table(t) for t in tables})
+
+
 def run_allergy_prescription_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return allergy_conflicts(RawTables(spark, data_dir).medications, read_table(spark, data_dir, "allergies"))
 

@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     # Streams that remember every key ever seen keep them on disk, not in executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A number that outgrows its type is an error, not a NULL.
+    "spark.sql.ansi.enabled": "true",
     # Month, year and date values are defined in UTC.
     "spark.sql.session.timeZone": "UTC",
 }

@@ -91,9 +91,20 @@ def cluster_by_year(df: DataFrame, event_col: str, patient_col: str, partitions:
     return ranged.sortWithinPartitions("event_year", patient_col, event_col)
 
 
-def write_clustered(df: DataFrame, folder: str, version: str, event_col: str, patient_col: str) -> str:
+def write_clustered(
+    df: DataFrame, folder: str, version: str, event_col: str, patient_col: str, code_cols: tuple[str, ...] = ("code",)
+) -> str:
+    """Write ``df`` clustered by year and patient, with a Bloom filter for each code column.
+
+    Codes are spread over all patients, so minima and maxima don't tell where one occurs; the
+    filters do, and a reader that looks for a code skips the row groups without it.
+    """
     path = f"{folder}/v={version}"
-    cluster_by_year(df, event_col, patient_col).write.mode("overwrite").partitionBy("event_year").parquet(path)
+    writer = cluster_by_year(df, event_col, patient_col).write.mode("overwrite").partitionBy("event_year")
+    for c in set(code_cols) & set(df.columns):
+        # The size follows the number of different codes in a row group.
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+    writer.parquet(path)
     return path
 
 

@@ -36,7 +36,9 @@ def norm(v):
 
     if v is None or isinstance(v, bool):
         return v
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        return tuple(map(norm, v.values()))
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, Decimal):
         return ("n", round(float(v), 6))

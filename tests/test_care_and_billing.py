@@ -3,7 +3,8 @@
 import pytest
 
 from carespark.functions.sqltext import expected_sql
-from carespark.operators import billing, care
+from carespark.operators import billing, care, case_mix, release
+from carespark.streaming import jobs as streams
 from helpers import duck_views, same_rows
 
 QUERIES = {
@@ -13,8 +14,13 @@ QUERIES = {
     "daily_inpatient_census": care.run_daily_inpatient_census,
     "condition_comorbidity_pairs": care.run_condition_comorbidity_pairs,
     "condition_incidence_rates": care.run_condition_incidence_rates,
+    "patient_care_summary": care.run_patient_care_summary,
+    "deidentified_patient_release": release.run_deidentified_patient_release,
+    "provider_case_mix": case_mix.run_provider_case_mix,
+    "stream_claim_balances": streams.run_stream_claim_balances,
+    "latest_observation_per_patient": streams.run_latest_observation_per_patient,
 }
-FURTHER_TABLES = ["allergies", "claims", "claims_transactions", "payer_transitions"]
+FURTHER_TABLES = ["allergies", "careplans", "claims", "claims_transactions", "devices", "payer_transitions"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
