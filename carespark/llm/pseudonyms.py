@@ -1,10 +1,12 @@
 """Format-preserving pseudonyms for personal data, in Spark SQL expressions only.
 
-Card and phone numbers, social security numbers, IPv4 addresses, dates, e-mail addresses
-and credentials are replaced by others of the same format. A keyed Feistel network permutes
-each format's values, so equal values get equal pseudonyms in every document and different
-ones stay apart, without a table of replacements. Numbers that fail their validation (a
-card's check digit, an address part over 255, a 31st of June) are left as they are.
+Card, account (IBAN), phone and social security numbers, IP addresses, dates, e-mail
+addresses and credentials are replaced by others of the same format. A keyed Feistel network
+permutes each format's values, so equal values get equal pseudonyms in every document and
+different ones stay apart, without a table of replacements. Separators take no part: a
+number has the same pseudonym however it is written, and a phone number also with and
+without its country code. Numbers that fail their validation (a check digit, an address
+part over 255, a 31st of June) are left as they are.
 """
 
 from __future__ import annotations
@@ -40,6 +42,13 @@ PHONE = (
     r"|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])"
 )
 SOCIAL_SECURITY = r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?![\w-])"
+# Country, check digits and an account of 8 to 31 letters and digits, with or without spaces.
+ACCOUNT = r"(?<![\w.+-])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w-])"
+# IPv6 addresses in use begin with 2000 to 3fff or fc00 to feff; '::' stands for groups of zeros.
+ADDRESS_6 = (
+    r"(?<![\w:.])(?i:[23][0-9a-f]{3}|f[c-e][0-9a-f]{2})(?i:(?::[0-9a-f]{1,4}){7}"
+    r"|(?::[0-9a-f]{1,4}){0,5}::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,5})?)(?![\w:])"
+)
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}([-/])\d{2}\1\d{2}|\d{2}([./-])\d{2}\2\d{4})(?![\w/-]|\.\d)"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,63}"
@@ -49,7 +58,9 @@ BEFORE_CREDENTIAL = (
     r"[\x22']?\s{0,2}[=:]\s{0,2}[\x22']?"
 )
 CREDENTIAL = rf"(?:{BEFORE_CREDENTIAL})[A-Za-z0-9+/_-]{{8,}}"
-NUMBERS = "|".join([EMAIL, DATE, SOCIAL_SECURITY, ADDRESS, PHONE, CARD])
+NUMBERS = "|".join([EMAIL, ADDRESS_6, DATE, SOCIAL_SECURITY, ADDRESS, PHONE, ACCOUNT, CARD])
+# Country codes of one and two digits; all others have three.
+COUNTRY = "^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 # Where a date matches several of these, the first one counts.
 DATE_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]
 # The calendar repeats after 400 years of 146,097 days, which is 627 * 233. Dates from 1800
@@ -92,6 +103,64 @@ def characters(value: str, key: str, first: str = "0", last: str = "0", letters:
     return f"array_join(transform({permuted(parts, key)}, e -> {back}), '')"
 
 
+def digits(value: str, key: str, first: str = "0", last: str = "0") -> str:
+    """SQL: ``value`` with its digits permuted, but for its ``first`` and ``last`` ones.
+
+    Only the digits count; what stands between them stays where it is.
+    """
+    only = lambda text: f"regexp_replace({text}, '[^0-9]', '')"
+    inside = f"filter(split(substring(d, {first} + 1, length(d) - {first} - {last}), ''), c -> c <> '')"
+    parts = permuted(f"transform({inside}, c -> struct(ascii(c) - 48L AS x, 10L AS size, '' AS c))", key)
+    new = f"concat(substring(d, 1, {first}), array_join(transform({parts}, e -> cast(e.x AS string)), ''), right(d, {last}))"
+    place = f"length({only(f'substring({value}, 1, i + 1)')})"
+    put = f"transform(filter(split({value}, ''), c -> c <> ''), (c, i) -> if(c BETWEEN '0' AND '9', substring(n, {place}, 1), c))"
+    return let(only(value), "d", let(new, "n", f"array_join({put}, '')"))
+
+
+def phone(value: str, key: str) -> str:
+    """SQL: ``value`` with its national number permuted; a country code and the (0) after it stay."""
+    country = f"length(regexp_extract(regexp_replace({value}, '[^0-9]', ''), {text_literal(COUNTRY)}, 0))"
+    kept = f"if({value} LIKE '+%', {country} + if({value} LIKE '%(0)%', 1, 0), 0)"
+    return let(kept, "k", digits(value, key, first="k"))
+
+
+def social_security(value: str, key: str) -> str:
+    """SQL: another valid number. Areas 000, 666 and from 900 on, group 00 and serial 0000 are never given out."""
+    area, group, serial = (f"cast(substring({value}, {at}, {n}) AS bigint)" for at, n in ((1, 3), (5, 2), (8, 4)))
+    parts = f"""array(struct({area} - if({area} > 666, 2, 1) AS x, 898L AS size, '' AS c),
+        struct({group} - 1 AS x, 99L AS size, '' AS c), struct({serial} - 1 AS x, 9999L AS size, '' AS c))"""
+    pad = lambda number, n: f"lpad(cast({number} AS string), {n}, '0')"
+    new = f"concat_ws('-', {pad('p[0].x + if(p[0].x >= 665, 2, 1)', 3)}, {pad('p[1].x + 1', 2)}, {pad('p[2].x + 1', 4)})"
+    valid = f"{value} RLIKE '^(?!000|666|9)[0-9]{{3}}-(?!00)[0-9]{{2}}-(?!0000)'"
+    return f"if({valid}, {let(permuted(parts, key), 'p', new)}, {value})"
+
+
+def account(value: str, key: str) -> str:
+    """SQL: ``value`` with its account permuted and new check digits, if its own are right."""
+
+    def rest(number: str) -> str:
+        """The remainder by 97 of the account, the country and the check digits, letters being 10 to 35."""
+        step = "if(c < 'A', a * 10 + cast(c AS int), a * 100 + ascii(c) - 55) % 97"
+        return f"aggregate(filter(split(concat(substring({number}, 5), left({number}, 4)), ''), c -> c <> ''), 0, (a, c) -> cast({step} AS int))"
+
+    body = characters("plain", key, first="4")
+    checked = f"concat(left(m, 2), lpad(cast(98 - {rest('b')} AS string), 2, '0'), substring(m, 5))"
+    place = f"length(replace(substring({value}, 1, i + 1), ' ', ''))"
+    put = f"array_join(transform(filter(split({value}, ''), c -> c <> ''), (c, i) -> if(c = ' ', c, substring(n, {place}, 1))), '')"
+    new = let(body, "m", let("concat(left(m, 2), '00', substring(m, 5))", "b", let(checked, "n", put)))
+    return let(f"replace({value}, ' ', '')", "plain", f"if({rest('plain')} = 1, {new}, {value})")
+
+
+def address_6(value: str, key: str) -> str:
+    """SQL: all eight groups of an IPv6 address, the first as it is and the others permuted."""
+    colons = f"length({value}) - length(replace({value}, ':', ''))"
+    zeros = f"concat(':', repeat('0:', 8 - ({colons}) + if({value} LIKE '%::', 1, 0)))"
+    whole = f"filter(split(replace({value}, '::', {zeros}), ':'), g -> g <> '')"
+    parts = "transform(slice(w, 2, 7), g -> struct(cast(conv(g, 16, 10) AS bigint) AS x, 65536L AS size, '' AS c))"
+    new = f"concat(lower(w[0]), ':', array_join(transform({permuted(parts, key)}, e -> lower(hex(e.x))), ':'))"
+    return let(whole, "w", f"if(size(w) = 8, {new}, {value})")
+
+
 def check_digit(number: str) -> str:
     """SQL: the digit that completes the digits of ``number`` (its last one aside) by the Luhn rule."""
     digits = f"reverse(filter(split(substring({number}, 1, length({number}) - 1), ''), c -> c BETWEEN '0' AND '9'))"
@@ -105,7 +174,7 @@ def card(value: str, key: str) -> str:
     In groups of four, a card can begin at any group. It has four groups or also the short
     last one; the longer reading comes first only for issuers of such long numbers.
     """
-    body = characters("card", key, first="1", last="1")
+    body = digits("card", key, first="1", last="1")
     new = let(body, "n", f"concat(substring(n, 1, length(n) - 1), {check_digit('n')})")
     four, more = "struct(g * 5 + 1 AS a, 19 AS n)", f"struct(g * 5 + 1 AS a, length({value}) - g * 5 AS n)"
     long_first = f"substring({value}, g * 5 + 1, 2) RLIKE '^(5[06-8]|6)'"
@@ -141,15 +210,18 @@ def date(value: str, key: str) -> str:
 
 def number(value: str, key: str) -> str:
     """SQL: the pseudonym of anything that NUMBERS matches."""
-    whole = {k: text_literal(f"^(?:{p})$") for k, p in [("date", DATE), ("ssn", SOCIAL_SECURITY), ("ip", ADDRESS), ("phone", PHONE)]}
-    country = rf"length(regexp_extract({value}, '^\\+[0-9]{{1,3}}(?=[ .(-])', 0))"
+    whole = {k: text_literal(f"^(?:{p})$") for k, p in [
+        ("date", DATE), ("ssn", SOCIAL_SECURITY), ("ip", ADDRESS), ("phone", PHONE), ("account", ACCOUNT), ("ipv6", ADDRESS_6)
+    ]}
     domain_end = f"length(substring_index({value}, '.', -1))"
     return f"""CASE
         WHEN {value} LIKE '%@%' THEN {characters(value, key + "/email", last=domain_end)}
         WHEN {value} RLIKE {whole["date"]} THEN {date(value, key + "/date")}
-        WHEN {value} RLIKE {whole["ssn"]} THEN {characters(value, key + "/ssn")}
+        WHEN {value} RLIKE {whole["ssn"]} THEN {social_security(value, key + "/ssn")}
         WHEN {value} RLIKE {whole["ip"]} THEN {address(value, key + "/address")}
-        WHEN {value} RLIKE {whole["phone"]} THEN {characters(value, key + "/phone", first=country)}
+        WHEN {value} RLIKE {whole["phone"]} THEN {phone(value, key + "/phone")}
+        WHEN {value} RLIKE {whole["account"]} THEN {account(value, key + "/account")}
+        WHEN {value} RLIKE {whole["ipv6"]} THEN {address_6(value, key + "/address")}
         ELSE {card(value, key + "/card")} END"""
 
 
