@@ -127,10 +127,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """The labels that the classifier may learn from."""
+    return labels.select("doc_id", "quality").where(~held_out(F.col("doc_id")))
+
+
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted (1: good) of every document."""
-    known = labels.select("doc_id", "quality").where(~held_out(F.col("doc_id")))
-    rated = score(docs.select("doc_id", "text"), known)
+    rated = score(docs.select("doc_id", "text"), known_labels(labels))
     return rated.select(
         "doc_id",
         F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
@@ -145,6 +149,9 @@ def run_compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents judged bad; their columns are unchanged."""
-    good = scored(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    """``docs`` without the rows judged bad; their columns are unchanged.
+
+    Every row carries its own score, so null and repeated ids make no difference.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
+    return score(rows, known_labels(labels)).where("score >= 0.5").select("doc.*")

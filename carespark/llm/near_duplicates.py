@@ -255,6 +255,13 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component; their columns are unchanged."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each component; their columns are unchanged.
+
+    Rows are told apart by a number of their own, so copies go too where ids are null or repeated.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    dropped = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).where("NOT kept")
+    return rows.join(dropped.select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)

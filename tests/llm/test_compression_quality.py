@@ -28,4 +28,15 @@ def test_odd_texts_and_missing_labels(spark):
     assert {r.score for r in compression_quality.scored(docs, none).collect()} == {0.5}
     assert compression_quality.scored(no_documents(spark), labels).collect() == []
     kept = compression_quality.keep_good(docs, none)
-    assert kept.columns == docs.columns and kept.count() == docs.where("doc_id IS NOT NULL").count()
+    assert kept.columns == docs.columns and kept.count() == docs.count()
+
+
+def test_rows_that_share_an_id_are_judged_on_their_own(spark):
+    texts, labels = labelled(spark, 400)
+    docs = documents(spark, texts)
+    bad, good = (next(i for i in range(4, 400) if (i % 4 == 0) == is_bad) for is_bad in (True, False))
+    doubled = docs.union(docs.where(f"doc_id IN ({bad}, {good})").selectExpr("7000L", "text", *docs.columns[2:]))
+    doubled = doubled.union(docs.where(f"doc_id IN ({bad}, {good})").selectExpr("CAST(NULL AS LONG)", "text", *docs.columns[2:]))
+    kept = compression_quality.keep_good(doubled, labels)
+    assert [r.text for r in kept.where("doc_id = 7000").collect()] == [texts[good]]
+    assert texts[good] in [r.text for r in kept.where("doc_id IS NULL").collect()]

@@ -58,7 +58,10 @@ def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(60))
     docs = documents(spark, ["own words only here you see", text, text.upper(), text + " more", None])
     kept = near_duplicates.keep_first(docs)
-    assert {r.doc_id for r in kept.collect()} == {None, 0, 1, 4} and kept.columns == docs.columns
+    # The first rows occur twice in ``docs``.
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["0", "1", "4", "None"] and kept.columns == docs.columns
+    nameless = kept.selectExpr("CAST(NULL AS LONG) doc_id", *docs.columns[1:])
+    assert near_duplicates.keep_first(nameless.union(nameless)).count() == 5  # the null text is like no other
     assert near_duplicates.near_duplicates(no_documents(spark)).collect() == []
 
 
