@@ -72,11 +72,14 @@ def header_mapping(table: str, headers: list[str]) -> list[tuple]:
     """
     declared = S.columns(table)
     run_together = {c.replace("_", ""): c for c in declared}
+    exact = {normalize_header(h) for h in headers}
     rows, seen = [], set()
     for pos, h in enumerate(headers, start=1):
         target = normalize_header(h)
         if target not in declared:
             target = run_together.get(target.replace("_", ""))
+            if target in exact:  # another header names this column in full
+                target = None
         if target in declared and target not in seen:
             rows.append((h, target, pos))
             seen.add(target)
