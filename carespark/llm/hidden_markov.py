@@ -1,39 +1,44 @@
 """A hidden Markov language model over words, trained on a whole corpus.
 
-Words come in symbols: a frequent word has one of its own, rarer ones share one by their
-ending. The model draws a symbol from the current latent state and then the word from the
-symbol by its smoothed count, so every word keeps its own probability while the tables of
-the states stay small. Baum-Welch counts are summed over all tasks in every round.
+The latent states are trained by Baum-Welch over whole texts. Meanwhile words come in
+classes: a frequent word has one of its own, rarer ones share one by their ending, so that
+the states' tables stay small. The last round unties the words. The tokens that each word
+is expected to have in each state are summed over the corpus, and every word gets chances
+of its own, with its class as the starting point. These lie in a distributed table that
+grows with the vocabulary.
 
 The texts are turned into numbers once, in chunks with a dictionary each. Only the
-chunks' dictionaries meet in a shuffle to be counted, not every word of every text.
+chunks' dictionaries meet in a shuffle to be counted, not every word of every text. The end
+of a text is a word too, the empty one.
 """
 
 from __future__ import annotations
 
+import zlib
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.llm.tables import stored, table
 
 STATES = 8
 ROUNDS = 6
-# Words that make up at least one in so many training tokens have a symbol of their own
-# (two may share one by chance); the others are told apart by their last two bytes.
+# Words that make up at least one in so many training tokens have a class of their own;
+# the others share one of ENDINGS classes by their last two bytes.
 FREQUENT = 20_000
-OWN, ENDINGS = 1 << 14, 1 << 12
-END, UNKNOWN = OWN + ENDINGS, OWN + ENDINGS + 1
-SYMBOLS = UNKNOWN + 1
+ENDINGS = 1 << 12
 # Weight, in tokens, of the words' overall shares in each state's distribution.
 PRIOR = 200.0
+# Weight, in tokens, of its class in each word's own chances.
+CLASS_WEIGHT = 5.0
 CHUNK_TOKENS = 1 << 21
-# Training reads texts in stretches of so many tokens; scores are exact over whole texts.
+# Texts are read in stretches of so many tokens side by side; what is known at their ends is passed on.
 STRETCH = 256
-STRETCHES_AT_ONCE = 4096
 
 
 def held_out(doc_id: Column) -> Column:
@@ -45,7 +50,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
     """Texts as positions in their chunk's dictionary, which has each word's count in training texts."""
 
     def chunk(number, rows, sizes, numbers, index):
-        ids = np.concatenate([*numbers, np.empty(0, np.int32)])
+        ids = np.concatenate(numbers)
         learnt = np.repeat([not held for _, held in rows], sizes)
         counts = np.bincount(ids[learnt], minlength=len(index))
         values = [[number], [[i for i, _ in rows]], [[h for _, h in rows]], [sizes], [ids.tobytes()], [list(index)], [counts]]
@@ -68,11 +73,11 @@ def _chunks(docs: DataFrame) -> DataFrame:
         rows, sizes, numbers, index = [], [], [], {}
         for batch in batches:
             for doc_id, held, text in zip(*batch.columns):
-                words = (text.as_py() or "").encode().lower().split()
+                words = [*(text.as_py() or "").encode().lower().split(), b""]
                 numbers.append(np.fromiter((index.setdefault(w, len(index)) for w in words), np.int32, len(words)))
                 rows.append((doc_id.as_py(), held.as_py()))
                 sizes.append(len(words))
-                total += len(words) + 1
+                total += len(words)
                 if total >= CHUNK_TOKENS:
                     yield chunk(number, rows, sizes, numbers, index)
                     number, total = number + 1, 0
@@ -87,204 +92,259 @@ def _chunks(docs: DataFrame) -> DataFrame:
     )
 
 
-def _lexicon(chunks: DataFrame, tokens: int) -> DataFrame:
-    """For every word of every chunk's dictionary: its count in all training texts and its symbol."""
-    words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
-        "chunk", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("count")
-    )
-    everywhere = Window.partitionBy("word")
-    counted = words.withColumn("total", F.sum("count").over(everywhere)).withColumn(
-        "counts_once", F.min("chunk").over(everywhere) == F.col("chunk")
-    )
-    symbol = (
-        F.when(F.col("total") == 0, UNKNOWN)
-        .when(F.col("total") * FREQUENT >= tokens, F.pmod(F.xxhash64("word"), F.lit(OWN)))
-        .otherwise(OWN + F.pmod(F.xxhash64(F.expr("substring(word, -2)")), F.lit(ENDINGS)))
-    )
-    return counted.select("chunk", "at", "total", "counts_once", symbol.cast("int").alias("symbol"))
+@dataclass
+class Classes:
+    """The words' classes: endings first, then frequent words. ``masses`` are their smoothed counts."""
 
+    frequent: dict[bytes, int]
+    masses: np.ndarray
 
-def encoded(docs: DataFrame) -> tuple[DataFrame, np.ndarray, int]:
-    """Texts as symbols with what doesn't depend on the states; the symbols' masses; training tokens."""
-    chunks = stored(_chunks(docs), "word-chunks")
-    ends, words = chunks.select(
-        F.coalesce(F.sum(F.expr("size(filter(held_out, h -> NOT h))")), F.lit(0)),
-        F.coalesce(F.sum(F.expr("aggregate(counts, 0L, (a, c) -> a + c)")), F.lit(0)),
-    ).first()
-    tokens = ends + words
-    lexicon = stored(_lexicon(chunks, tokens), "lexicon")
-    masses = np.zeros(SYMBOLS)
-    types = int(ends > 0)
-    known = lexicon.where("counts_once AND total > 0").groupBy("symbol")
-    for row in known.agg(F.count("*").alias("types"), F.sum("total").alias("total")).collect():  # <= SYMBOLS
-        masses[row["symbol"]] = row["total"] + row["types"]
-        types += row["types"]
-    masses[END] = ends + (ends > 0)
-    masses[UNKNOWN] = 1
-    if ends == 0:
-        masses[END] = 1
-    room = np.log10(float(tokens + types + 1))
-
-    def encode(texts: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        if texts.empty:
-            return pd.DataFrame(columns=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "inner", "symbols"])
-        row = texts.iloc[0]
-        totals, symbols = np.zeros(len(entries), np.int64), np.zeros(len(entries), np.int16)
-        totals[entries["at"]], symbols[entries["at"]] = entries["total"], entries["symbol"]
-        totals, symbols = np.append(totals, ends), np.append(symbols, np.int16(END))
-        ids, sizes = np.frombuffer(row["ids"], np.int32), np.asarray(row["sizes"], np.int64)
-        after = np.cumsum(sizes)
-        ids = np.insert(ids, after, len(entries))  # each text's end
-        starts = after - sizes + np.arange(len(sizes))
-        weights = np.log10(totals + 1.0)
-        inner = weights - np.log10(masses[symbols])
-        series = symbols[ids]
-        return pd.DataFrame(
-            {
-                "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row["doc_ids"]], "Int64"),
-                "held_out": np.asarray(row["held_out"], bool),
-                "n_tokens": sizes + 1,
-                "n_known": np.add.reduceat((totals > 0)[ids].astype(np.int64), starts),
-                "base_score": np.add.reduceat(weights[ids], starts) - (sizes + 1) * room,
-                "inner": np.add.reduceat(inner[ids], starts),
-                "symbols": [series[a : a + n + 1].tobytes() for a, n in zip(starts, sizes)],
-            }
-        )
+    def of(self, words) -> np.ndarray:
+        return np.array([self.frequent.get(w, zlib.crc32(w[-2:]) % ENDINGS) for w in words], np.int64)
 
-    texts = chunks.select("chunk", "doc_ids", "held_out", "sizes", "ids").groupBy("chunk")
-    sequences = texts.cogroup(lexicon.select("chunk", "at", "total", "symbol").groupBy("chunk")).applyInPandas(
-        encode,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, inner double, symbols binary",
-    )
-    return stored(sequences, "symbol-sequences"), masses, tokens
+
+def classes(counts: DataFrame, tokens: int) -> Classes:
+    """From the training texts' words and their ``total``."""
+    often = F.col("total") * FREQUENT >= tokens
+    rows = counts.where(often).orderBy("word").collect()  # at most FREQUENT
+    masses = np.zeros(ENDINGS + len(rows))
+    masses[ENDINGS:] = [r["total"] + 1 for r in rows]
+    ending = F.crc32(F.expr("substring(word, -2)")) % ENDINGS
+    for number, mass in counts.where(~often).groupBy(ending).agg(F.sum(F.col("total") + 1)).collect():  # at most ENDINGS
+        masses[number] = mass
+    return Classes({bytes(r["word"]): ENDINGS + k for k, r in enumerate(rows)}, masses)
+
+
+def _steps(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences from the longest on, and how many of them have a first, second... token."""
+    order = np.argsort(-sizes, kind="stable")
+    return order, np.searchsorted(-sizes[order], -np.arange(sizes.max()), "left")
 
 
 class Model:
-    """Start, transition and emission probabilities of the states."""
+    """Chances of the states at the start and after each other, and of the classes in each state."""
 
     def __init__(self, start: np.ndarray, moves: np.ndarray, emissions: np.ndarray, masses: np.ndarray):
-        """From expected counts; ``masses`` are the symbols' smoothed counts in the corpus."""
-        shares = masses / masses.sum()
+        """From expected counts."""
         self.start = (start + 1) / (start + 1).sum()
         self.moves = (moves + 1) / (moves + 1).sum(1, keepdims=True)
-        table = emissions + PRIOR * shares[:, None]
-        table[UNKNOWN] = 0
-        # An unknown word has the same probability in every state as by plain counts.
-        self.emissions = table / table.sum(0) * (1 - shares[UNKNOWN])
-        self.emissions[UNKNOWN] = shares[UNKNOWN]
+        table = emissions + PRIOR * (masses / masses.sum())[:, None]
+        self.emissions = table / table.sum(0)
 
     @classmethod
     def initial(cls, masses: np.ndarray) -> Model:
         rng = np.random.default_rng(7)
-        leaning = rng.exponential(size=(SYMBOLS, STATES)) + 0.2
+        leaning = rng.exponential(size=(len(masses), STATES)) + 0.2
         stay = np.full((STATES, STATES), 1.0) + np.eye(STATES) * 50 * STATES
         return cls(np.ones(STATES), stay, leaning * masses[:, None], masses)
 
-    def expect(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions; one stretch per row, filled up with -1."""
-        table = np.vstack([self.emissions, np.ones(STATES)]).astype(np.float32)  # -1: no evidence
-        moves = self.moves.astype(np.float32)
-        steps = np.ascontiguousarray(stretches.T)
-        forward = np.empty((*steps.shape, STATES), np.float32)
-        scale = np.empty(steps.shape, np.float32)
-        state = np.broadcast_to(self.start.astype(np.float32), forward.shape[1:])
-        for t, symbols in enumerate(steps):
-            state = (state @ moves if t else state) * table[symbols]
-            scale[t] = state.sum(1)
-            state = forward[t] = state / scale[t][:, None]
-        later = np.ones(forward.shape[1:], np.float32)
-        met = np.zeros((STATES, STATES))
-        for t in range(len(steps) - 1, 0, -1):
-            ahead = table[steps[t]] * later / scale[t][:, None]
-            forward[t] *= later
-            real = steps[t] >= 0
-            met += forward[t - 1][real].T @ ahead[real]
-            later = ahead @ moves.T
-        forward[0] *= later
-        flat, weights = steps.ravel(), forward.reshape(-1, STATES)
-        emissions = np.stack([np.bincount(flat + 1, w, SYMBOLS + 1)[1:] for w in weights.T], 1)
-        return forward[0].sum(0, dtype=np.float64), met * self.moves, emissions
-
-    def log10(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Exact log10 probability of each whole symbol sequence, by the scaled forward recursion."""
-        sizes = np.array([len(t) for t in texts])
-        order = np.argsort(-sizes, kind="stable")
-        flat = np.concatenate([texts[i] for i in order])
-        begins = np.cumsum(sizes[order]) - sizes[order]
-        active = np.searchsorted(-sizes[order], -np.arange(sizes.max()), "left")  # texts longer than t
-        sums, state = np.zeros(len(texts)), np.tile(self.start, (len(texts), 1))
+    def _through(self, ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """For each stretch, how its tokens lead from each state at its first to each state after its last.
+
+        Only the proportions within a stretch matter.
+        """
+        order, active = _steps(sizes)
+        begins, even = begins[order], table / table.mean(1, keepdims=True)
+        ways = np.tile(np.eye(STATES, dtype=np.float32), (len(sizes), 1, 1))
         for t, n in enumerate(active):
-            state = (state[:n] @ self.moves if t else state[:n]) * self.emissions[flat[begins[:n] + t]]
+            met = ways[:n] * even[ids[begins[:n] + t]][:, None]
+            ways[:n] = (met.reshape(-1, STATES) @ self.moves.astype(np.float32)).reshape(met.shape)
+            if t % 8 == 7:
+                ways[:n] /= ways[:n].sum((1, 2), keepdims=True)
+        out = np.empty_like(ways)
+        out[order] = ways
+        return out
+
+    def _messages(self, ids, begins, sizes, number, table) -> tuple[np.ndarray, np.ndarray]:
+        """What a text's earlier stretches say of each one's first state, and the later ones of the state after it."""
+        before = np.tile(self.start.astype(np.float32), (len(sizes), 1))
+        after = np.ones((len(sizes), STATES), np.float32)
+        several = np.flatnonzero((number > 0) | (np.append(number[1:], 0) > 0))
+        if len(several):
+            some = np.array_split(several, -(-len(several) // 1024))  # so many matrices stay in a core's cache
+            ways = np.concatenate([self._through(ids, begins[k], sizes[k], table) for k in some])
+            order = np.argsort(number[several], kind="stable")
+            turns = np.split(order, np.flatnonzero(np.diff(number[several][order])) + 1)[1:]
+            for turn in turns:
+                found = np.einsum("nk,nkl->nl", before[several[turn - 1]], ways[turn - 1])
+                before[several[turn]] = found / found.sum(1, keepdims=True)
+            for turn in reversed(turns):
+                found = np.einsum("nkl,nl->nk", ways[turn], after[several[turn]])
+                after[several[turn - 1]] = found / found.sum(1, keepdims=True)
+        return before, after
+
+    def expect(self, ids: np.ndarray, sizes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions over whole texts.
+
+        ``ids`` are the rows of ``table`` (a word's chance in each state) of all texts, one
+        after another, and ``sizes`` the texts' lengths.
+        """
+        table, moves = table.astype(np.float32), self.moves.astype(np.float32)
+        pieces = -(-sizes // STRETCH)
+        number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        goes_on = np.append(number[1:], 0) > 0
+        sizes = np.minimum(STRETCH, np.repeat(sizes, pieces) - number * STRETCH)
+        begins = np.cumsum(sizes) - sizes
+        state, after = self._messages(ids, begins, sizes, number, table)
+        order, active = _steps(sizes)
+        state, after, begins, goes_on = state[order], after[order], begins[order], goes_on[order, None]
+        ends = np.cumsum(active)
+        spans = [slice(end - n, end) for n, end in zip(active, ends)]
+        series = np.empty(len(ids), ids.dtype)
+        forward, scale = np.empty((len(ids), STATES), np.float32), np.empty((len(ids), 1), np.float32)
+        for t, (n, here) in enumerate(zip(active, spans)):
+            series[here] = ids[begins[:n] + t]
+            state = (state[:n] @ moves if t else state) * table[series[here]]
+            scale[here] = state.sum(1, keepdims=True)
+            state /= scale[here]
+            forward[here] = state
+        met, ahead = np.zeros((STATES, STATES)), np.empty((0, STATES), np.float32)
+        for here in reversed(spans):
+            now, go = forward[here], len(ahead)
+            met += now[:go].T @ ahead
+            later = np.empty_like(now)
+            later[:go] = ahead @ moves.T
+            if go < len(now):  # stretches that end here
+                onward = after[go : len(now)]
+                later[go:] = onward @ moves.T
+                chance = (now[go:] * later[go:]).sum(1, keepdims=True)
+                later[go:] /= chance
+                met += now[go:].T @ (onward / chance * goes_on[go : len(now)])
+            ahead = table[series[here]] * later / scale[here]
+            now *= later
+        emissions = np.stack([np.bincount(series, w, len(table)) for w in forward.T], 1)
+        return forward[spans[0]][number[order] == 0].sum(0, dtype=np.float64), met * self.moves, emissions
+
+    def log10(self, ids: np.ndarray, sizes: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Exact log10 probability of each whole text, by the scaled forward recursion."""
+        order, active = _steps(sizes)
+        begins = (np.cumsum(sizes) - sizes)[order]
+        sums, state = np.zeros(len(sizes)), np.tile(self.start, (len(sizes), 1))
+        for t, n in enumerate(active):
+            state = (state[:n] @ self.moves if t else state) * table[ids[begins[:n] + t]]
             scale = state.sum(1)
             state /= scale[:, None]
             sums[:n] += np.log10(scale)
-        out = np.empty(len(texts))
+        out = np.empty(len(sizes))
         out[order] = sums
         return out
 
 
-def train(sequences: DataFrame, masses: np.ndarray) -> Model:
-    """Baum-Welch over every sequence, ROUNDS times."""
-    spark, model = sequences.sparkSession, Model.initial(masses)
+def _expected(chunk, model: Model, known: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The classes of a chunk's words, and what ``Model.expect`` finds in its training texts."""
+    numbers, learnt = known.of(chunk.words), ~np.asarray(chunk.held_out, bool)
+    sizes = np.asarray(chunk.sizes, np.int64)
+    ids = np.frombuffer(chunk.ids, np.int32)[np.repeat(learnt, sizes)]
+    if not len(ids):
+        return numbers, np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((len(numbers), STATES))
+    return numbers, *model.expect(ids, sizes[learnt], model.emissions[numbers])
+
+
+LEARNT = ["held_out", "sizes", "ids", "words"]
+
+
+def train(chunks: DataFrame, known: Classes) -> Model:
+    """Baum-Welch over every training text, ROUNDS times."""
+    spark, model, size = chunks.sparkSession, Model.initial(known.masses), len(known.masses)
     columns = [f"s{k}" for k in range(STATES)]
     for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast(model)
+        shared = spark.sparkContext.broadcast((model, known))
 
         def count(batches, shared=shared):
-            sums = np.zeros((SYMBOLS + STATES + 1, STATES))
-
-            def add(stretches):
-                start, moves, emissions = shared.value.expect(np.stack(stretches))
-                sums[:SYMBOLS] += emissions
-                sums[SYMBOLS:-1] += moves
-                sums[-1] += start
-
-            waiting = []
+            sums = np.zeros((size + STATES + 1, STATES))
             for batch in batches:
-                for data in batch["symbols"]:
-                    symbols = np.frombuffer(data, np.int16)
-                    full = np.full(-(-len(symbols) // STRETCH) * STRETCH, -1, np.int16)
-                    full[: len(symbols)] = symbols
-                    for stretch in full.reshape(-1, STRETCH):
-                        waiting.append(stretch)
-                        if len(waiting) == STRETCHES_AT_ONCE:
-                            add(waiting)
-                            waiting = []
-            if waiting:
-                add(waiting)
+                for chunk in batch.itertuples():
+                    numbers, start, moves, emissions = _expected(chunk, *shared.value)
+                    np.add.at(sums, numbers, emissions)
+                    sums[size:-1] += moves
+                    sums[-1] += start
             rows = np.flatnonzero(sums.any(1))
             yield pd.DataFrame(sums[rows], columns=columns).assign(row=rows)
 
-        counts = sequences.select("symbols").mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", row int")
-        sums = np.zeros((SYMBOLS + STATES + 1, STATES))
-        for row in counts.groupBy("row").agg(*(F.sum(c) for c in columns)).collect():  # a row per symbol and state
+        counts = chunks.select(*LEARNT).mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", row int")
+        sums = np.zeros((size + STATES + 1, STATES))
+        for row in counts.groupBy("row").agg(*(F.sum(c) for c in columns)).collect():  # a row per class and state
             sums[row[0]] = row[1:]
-        model = Model(sums[-1], sums[SYMBOLS:-1], sums[:SYMBOLS], masses)
+        model = Model(sums[-1], sums[size:-1], sums[:size], known.masses)
     return model
 
 
+def untied(chunks: DataFrame, counts: DataFrame, model: Model, known: Classes) -> DataFrame:
+    """``word``, its ``total`` and its ``weights``: that total, smoothed, split over the states."""
+    shared = chunks.sparkSession.sparkContext.broadcast((model, known))
+    columns = [f"s{k}" for k in range(STATES)]
+    numbers = ", ".join(f"{c} double" for c in columns)
+
+    def count(batches):
+        for batch in batches:
+            for chunk in batch.itertuples():
+                _, _, _, emissions = _expected(chunk, *shared.value)
+                emissions = np.rint(emissions * 1024) / 1024  # most are 0 then, which takes little room
+                used = np.flatnonzero(emissions.any(1))
+                yield pd.DataFrame(emissions[used], columns=columns).assign(word=[chunk.words[k] for k in used])
+
+    def split(batches):
+        model, known = shared.value
+        for batch in batches:
+            if len(batch):
+                tied = model.emissions[known.of(batch["word"])]
+                own = batch[columns].to_numpy() + CLASS_WEIGHT * tied / tied.sum(1, keepdims=True)
+                weights = own / own.sum(1, keepdims=True) * (batch["total"].to_numpy() + 1)[:, None]
+                yield batch[["word", "total"]].assign(weights=list(weights.astype(np.float32)))
+
+    by_word = chunks.select(*LEARNT).mapInPandas(count, f"{numbers}, word binary").groupBy("word")
+    sums = by_word.agg(*(F.sum(c).alias(c) for c in columns)).join(counts, "word")
+    return stored(sums.mapInPandas(split, "word binary, total long, weights array<float>"), "word-weights")
+
+
 def score(docs: DataFrame) -> DataFrame:
     """Log10 probability of every whole text by the model and by plain smoothed word counts.
 
-    The model learns from the documents that aren't held out. A null or empty text is its
-    end alone. Repeated rows count as often as they occur; rows without doc_id are learnt
-    from and scored; other columns of ``docs`` are ignored.
+    The model learns from the documents that aren't held out. An unknown word has the same
+    probability in every state as by plain counts. A null or empty text is its end alone.
+    Repeated rows count as often as they occur; rows without doc_id are learnt from and
+    scored; other columns of ``docs`` are ignored.
     """
-    sequences, masses, tokens = encoded(docs)
-    model = docs.sparkSession.sparkContext.broadcast(train(sequences.where("NOT held_out"), masses))
+    chunks = stored(_chunks(docs), "word-chunks")
+    pairs = chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
+    counts = pairs.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("total")).where("total > 0")
+    counts = stored(counts, "word-counts")
+    tokens, types = counts.select(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    room = tokens + types + 1
+    if tokens:
+        known = classes(counts, tokens)
+        model = train(chunks, known)
+        words = untied(chunks, counts, model, known)
+        states = np.array(words.select(*(F.sum(F.col("weights")[k].cast("double")) for k in range(STATES))).first())
+    else:
+        model, states = Model.initial(np.ones(1)), np.ones(STATES)
+        words = counts.withColumn("weights", F.array().cast("array<float>"))
+    model.emissions = None  # every word has its own chances now
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def rate(texts: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        row = texts.iloc[0]
+        ids, sizes = np.frombuffer(row["ids"], np.int32), np.asarray(row["sizes"], np.int64)
+        totals, chances = np.zeros(row["n_words"], np.int64), np.full((row["n_words"], STATES), 1 / room)
+        if len(entries):
+            totals[entries["at"]] = entries["total"]
+            chances[entries["at"]] = np.stack(entries["weights"]).astype(float) / states * (1 - 1 / room)
+        starts = np.cumsum(sizes) - sizes
+        return pd.DataFrame(
+            {
+                "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row["doc_ids"]], "Int64"),
+                "held_out": np.asarray(row["held_out"], bool),
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat((totals > 0)[ids].astype(np.int64), starts),
+                "train_tokens": tokens,
+                "base_score": np.add.reduceat(np.log10(totals + 1.0)[ids], starts) - sizes * np.log10(float(room)),
+                "score": shared.value.log10(ids, sizes, chances),
+            }
+        )
 
-    def rate(batches):
-        for batch in batches:
-            if batch.num_rows:
-                texts = [np.frombuffer(s.as_buffer(), np.int16) for s in batch.column("symbols")]
-                total = model.value.log10(texts) + batch.column("inner").to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-2], pa.array(total)], [*batch.schema.names[:-2], "score"]
-                )
-
-    return sequences.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "inner", "symbols"
-    ).mapInArrow(
+    places = chunks.select(F.col("chunk").alias("part"), F.posexplode("words").alias("at", "word")).join(words, "word")
+    texts = chunks.select("chunk", "doc_ids", "held_out", "sizes", "ids", F.size("words").alias("n_words"))
+    return texts.groupBy("chunk").cogroup(places.select("part", "at", "total", "weights").groupBy("part")).applyInPandas(
         rate,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

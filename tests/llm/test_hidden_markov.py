@@ -11,25 +11,37 @@ from tests.llm.cases import documents, no_documents, odd_texts, words
 
 
 def test_forward_recursion_sums_over_all_paths():
-    model = hidden_markov.Model.initial(np.arange(1.0, hidden_markov.SYMBOLS + 1))
-    text = np.array([5, 20_000, 7, hidden_markov.END], np.int16)
+    model = hidden_markov.Model.initial(np.arange(1.0, 51))
+    text = np.array([5, 20, 7, 49], np.int32)
     total = 0.0
     for path in itertools.product(range(hidden_markov.STATES), repeat=len(text)):
         p = model.start[path[0]]
         for t, k in enumerate(path):
             p *= model.emissions[text[t], k] * (model.moves[path[t - 1], k] if t else 1)
         total += p
-    found = model.log10([text[:1], text, text[:2]])
+    found = model.log10(np.concatenate([text[:1], text, text[:2]]), np.array([1, 4, 2]), model.emissions)
     assert found[1] == pytest.approx(math.log10(total))
     assert model.emissions.sum(0) == pytest.approx(np.ones(hidden_markov.STATES))
 
 
-def test_expected_counts_add_up():
-    model = hidden_markov.Model.initial(np.ones(hidden_markov.SYMBOLS))
-    stretches = np.array([[1, 2, 3, -1], [4, 4, -1, -1]], np.int16)
-    start, moves, emissions = model.expect(stretches)
-    assert start.sum() == pytest.approx(2) and moves.sum() == pytest.approx(3, rel=1e-4)
-    assert emissions.sum() == pytest.approx(5) and emissions[4].sum() == pytest.approx(2)
+@pytest.mark.parametrize("stretch", [1, 2, 256])
+def test_expected_counts_are_those_of_all_paths(monkeypatch, stretch):
+    monkeypatch.setattr(hidden_markov, "STRETCH", stretch)
+    model, states = hidden_markov.Model.initial(np.arange(1.0, 7)), hidden_markov.STATES
+    texts = [[1, 2, 3], [4], [4, 0, 5, 5]]
+    start, moves, emissions = np.zeros(states), np.zeros((states, states)), np.zeros((6, states))
+    for text in texts:
+        paths = np.array(list(itertools.product(range(states), repeat=len(text))))
+        chance = model.start[paths[:, 0]] * model.emissions[text, paths].prod(1) * model.moves[paths[:, :-1], paths[:, 1:]].prod(1)
+        chance /= chance.sum()
+        np.add.at(start, paths[:, 0], chance)
+        for t, symbol in enumerate(text):
+            np.add.at(emissions[symbol], paths[:, t], chance)
+            if t:
+                np.add.at(moves, (paths[:, t - 1], paths[:, t]), chance)
+    found = model.expect(np.concatenate(texts), np.array([len(t) for t in texts]), model.emissions)
+    for one, other in zip(found, (start, moves, emissions)):
+        assert one == pytest.approx(other, rel=1e-4, abs=1e-6)
 
 
 def test_scores_beat_plain_counts_on_held_out_texts(spark, monkeypatch):
