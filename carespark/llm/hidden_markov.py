@@ -38,7 +38,7 @@ PRIOR = 200.0
 CLASS_WEIGHT = 5.0
 CHUNK_TOKENS = 1 << 21
 # Texts are read in stretches of so many tokens side by side; what is known at their ends is passed on.
-STRETCH = 256
+STRETCH = 1024
 
 
 def held_out(doc_id: Column) -> Column:
@@ -146,9 +146,10 @@ class Model:
         order, active = _steps(sizes)
         begins, even = begins[order], table / table.mean(1, keepdims=True)
         ways = np.tile(np.eye(STATES, dtype=np.float32), (len(sizes), 1, 1))
+        met, moves = np.empty_like(ways), self.moves.astype(np.float32)
         for t, n in enumerate(active):
-            met = ways[:n] * even[ids[begins[:n] + t]][:, None]
-            ways[:n] = (met.reshape(-1, STATES) @ self.moves.astype(np.float32)).reshape(met.shape)
+            np.multiply(ways[:n], even[ids[begins[:n] + t]][:, None], out=met[:n])
+            np.matmul(met[:n].reshape(-1, STATES), moves, out=ways[:n].reshape(-1, STATES))
             if t % 8 == 7:
                 ways[:n] /= ways[:n].sum((1, 2), keepdims=True)
         out = np.empty_like(ways)
@@ -190,12 +191,12 @@ class Model:
         state, after, begins, goes_on = state[order], after[order], begins[order], goes_on[order, None]
         ends = np.cumsum(active)
         spans = [slice(end - n, end) for n, end in zip(active, ends)]
-        series = np.empty(len(ids), ids.dtype)
+        series = ids[np.concatenate([begins[:n] + t for t, n in enumerate(active)])]
+        chances, one = table[series], np.ones((STATES, 1), np.float32)
         forward, scale = np.empty((len(ids), STATES), np.float32), np.empty((len(ids), 1), np.float32)
         for t, (n, here) in enumerate(zip(active, spans)):
-            series[here] = ids[begins[:n] + t]
-            state = (state[:n] @ moves if t else state) * table[series[here]]
-            scale[here] = state.sum(1, keepdims=True)
+            state = (state[:n] @ moves if t else state) * chances[here]
+            scale[here] = state @ one
             state /= scale[here]
             forward[here] = state
         met, ahead = np.zeros((STATES, STATES)), np.empty((0, STATES), np.float32)
@@ -210,7 +211,8 @@ class Model:
                 chance = (now[go:] * later[go:]).sum(1, keepdims=True)
                 later[go:] /= chance
                 met += now[go:].T @ (onward / chance * goes_on[go : len(now)])
-            ahead = table[series[here]] * later / scale[here]
+            ahead = chances[here] * later
+            ahead /= scale[here]
             now *= later
         emissions = np.stack([np.bincount(series, w, len(table)) for w in forward.T], 1)
         return forward[spans[0]][number[order] == 0].sum(0, dtype=np.float64), met * self.moves, emissions

@@ -24,7 +24,7 @@ def test_forward_recursion_sums_over_all_paths():
     assert model.emissions.sum(0) == pytest.approx(np.ones(hidden_markov.STATES))
 
 
-@pytest.mark.parametrize("stretch", [1, 2, 256])
+@pytest.mark.parametrize("stretch", [1, 2, 1024])
 def test_expected_counts_are_those_of_all_paths(monkeypatch, stretch):
     monkeypatch.setattr(hidden_markov, "STRETCH", stretch)
     model, states = hidden_markov.Model.initial(np.arange(1.0, 7)), hidden_markov.STATES
