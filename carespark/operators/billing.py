@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.functions import expr as X
+from carespark.operators.joins import spread
 from carespark.sources.tables import RawTables, read_table
 
 
@@ -73,17 +74,19 @@ def outside_coverage(encounters: DataFrame, payer_transitions: DataFrame) -> Dat
         X.utc_year("start_time").alias("year"),
     )
     # Only years with encounters matter, which also bounds spells without an end.
-    first, last = billed.agg(F.min("year"), F.max("year")).first()
+    first, last, rows = billed.agg(F.min("year"), F.max("year"), F.count("*")).first()
     begin = F.greatest("start_year", F.lit(first))
     end = F.least(F.coalesce("end_year", F.lit(last)), F.lit(last))
+    spells = payer_transitions.where(F.col("start_year").isNotNull() & (begin <= end))
+    years = spells.agg(F.coalesce(F.sum((end - begin + 1).cast("bigint")), F.lit(0))).first()[0]
+    yearly = spells.select(
+        X.lower_id("patient").alias("patient_id"),
+        F.explode(F.sequence(begin, end)).alias("year"),
+        F.array(X.lower_id("payer"), X.lower_id("secondary_payer")).alias("payers"),
+    )
+    billed, yearly = spread(max(rows, years), ["patient_id", "year"], billed, yearly)
     covered = (
-        payer_transitions.where(F.col("start_year").isNotNull() & (begin <= end))
-        .select(
-            X.lower_id("patient").alias("patient_id"),
-            F.explode(F.sequence(begin, end)).alias("year"),
-            F.array(X.lower_id("payer"), X.lower_id("secondary_payer")).alias("payers"),
-        )
-        .select("patient_id", "year", F.explode("payers").alias("payer"))
+        yearly.select("patient_id", "year", F.explode("payers").alias("payer"))
         .groupBy("patient_id", "year")
         .agg(F.sort_array(F.collect_set("payer")).alias("payers"))
     )

@@ -3,7 +3,7 @@
 import pytest
 
 from carespark.functions.sqltext import expected_sql
-from carespark.operators import billing, care, case_mix, release
+from carespark.operators import billing, care, case_mix, joins, release
 from carespark.streaming import jobs as streams
 from helpers import duck_views, same_rows
 
@@ -34,3 +34,20 @@ def test_query_returns_the_rows_its_sql_states(spark, data_root, name, folder):
     assert folder == "odd" or df.count() > 0
     ok, why = same_rows(df, con, expected_sql(name))
     assert ok, why
+
+
+def test_more_encounters_are_dealt_to_more_tasks(spark, monkeypatch):
+    encounters = spark.createDataFrame(
+        [(f"e{i}", f"p{i % 40}", "a" if i % 3 else "b", f"20{10 + i % 9}-05-01") for i in range(400)],
+        "id string, patient string, payer string, day string",
+    ).selectExpr("id", "patient", "payer", "CAST(day AS timestamp) AS start_time")
+    spells = spark.createDataFrame(
+        [(f"P{i}", 2012, None if i % 2 else 2015, "A", "c") for i in range(40)],
+        "patient string, start_year int, end_year int, payer string, secondary_payer string",
+    )
+    plain = billing.outside_coverage(encounters, spells).collect()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) + 3
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", -(-400 // tasks))
+    dealt = billing.outside_coverage(encounters, spells)
+    assert dealt.rdd.getNumPartitions() == -(-400 // joins.ROWS_PER_TASK) >= tasks
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, plain)) and plain
