@@ -45,7 +45,7 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """A header CSV read as text. Only an empty field becomes NULL; ``NA`` stays text.
 
     Quoted line breaks belong to their field, so a file is read by one task; ``path`` can be
-    a folder of part files, which are read in parallel.
+    a folder of part files, which are read in parallel. Files may be compressed (``.csv.gz``).
     """
     return (
         spark.read.option("header", True)
@@ -265,7 +265,7 @@ def load_batch(
     if marker is not None:
         return {"table_name": table, "rows": int(marker["rows"]), "accepted": True, "resumed": True}
     staged = f"{root}/raw/{table}/batch={batch}"
-    typed.write.mode("overwrite").parquet(staged)
+    typed.write.mode("overwrite").option("compression", "zstd").parquet(staged)
     written = spark.read.parquet(staged)
     existing = read_raw_table(spark, root, table) if S.is_keyed(table) and not anew else None
     parents = {p: read_raw_table(spark, root, p) for _, p in S.parents(table)}

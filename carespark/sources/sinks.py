@@ -70,7 +70,7 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> Dat
 def write_table(df: DataFrame, folder: str, version: str) -> int:
     """Write ``df`` as a Parquet version of ``folder``; returns the row count (observed while writing)."""
     obs = Observation()
-    W.write_version(df.observe(obs, F.count(F.lit(1)).alias("rows")), folder, version)
+    W.write_version(df.observe(obs, F.count(F.lit(1)).alias("rows")), folder, version, compression="zstd")
     return int(obs.get["rows"])
 
 

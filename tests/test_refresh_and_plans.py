@@ -7,6 +7,7 @@ from carespark.plans import incremental, refresh
 from carespark.sources import landing as L
 from carespark.sources import schemas as S
 from carespark.sources import warehouse as W
+from carespark.sources.sinks import write_table
 from carespark.sources.tables import RawTables
 
 
@@ -23,6 +24,14 @@ def write_landing(spark, data_dir, out, patients_filter=None):
     return out
 
 
+def test_loaded_and_built_tables_are_written_with_zstandard(spark, data_root, scratch):
+    land = write_landing(spark, f"{data_root}/sf0.001", f"{scratch}/landing")
+    L.load_tables(spark, land, scratch, "b1", table="patients")
+    write_table(L.read_raw_table(spark, scratch, "patients"), f"{scratch}/marts/people", "v1")
+    for table in (L.read_raw_table(spark, scratch, "patients"), W.read_latest(spark, f"{scratch}/marts/people")):
+        assert table.count() and all(f.endswith(".zstd.parquet") for f in table.inputFiles())
+
+
 class Stop(Exception):
     pass
 
