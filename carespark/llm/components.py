@@ -14,12 +14,14 @@ def connected(edges: DataFrame) -> DataFrame:
     Every round ties each node's larger neighbours to its smallest one, then each node's
     smaller neighbours to the smallest; chains shrink by half or more until only stars are
     left. The edges of a node are never gathered: minima are combined before the shuffle.
+    As the minima grow with the graph, joins merge them; broadcasts would pass all of them
+    through the driver in every round.
     """
 
     def tied(pairs: DataFrame) -> DataFrame:
         """Of each (node, other): other tied to the least of the node and its others."""
         least = pairs.groupBy("node").agg(F.min("other").alias("least"))
-        return pairs.join(least.select("node", F.least("node", "least").alias("least")), "node")
+        return pairs.join(least.select("node", F.least("node", "least").alias("least")).hint("merge"), "node")
 
     def total(df: DataFrame):
         # Hashes over two seeds tell whether a round changed the set of edges.

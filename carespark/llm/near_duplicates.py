@@ -80,7 +80,7 @@ def posting_lists(members: DataFrame) -> DataFrame:
     """The members of every posting list of two or more, lists with equal members once."""
     values = members.select("member", F.posexplode("signature").alias("at", "value"))
     common = values.groupBy("at", "value").agg(F.count("*").alias("size")).where("size > 1")
-    shared = values.join(common, ["at", "value"])
+    shared = values.join(common.hint("merge"), ["at", "value"])
     # Values of their own come first in a document's order, so they use up places.
     rank = F.expr(f"transform(array_sort(posted), (p, i) -> struct(p, i + {COORDINATES} - size(posted) AS place))")
     posted = (
@@ -90,7 +90,7 @@ def posting_lists(members: DataFrame) -> DataFrame:
         .where(F.col("r.place") <= COORDINATES - MATCHES)
         .select("member", "r.p.at", "r.p.value")
     )
-    posted = stored(posted.join(members.select("member", "n_shingles"), "member"), "postings")
+    posted = stored(posted.join(members.select("member", "n_shingles").hint("merge"), "member"), "postings")
     marks = [F.bit_xor(F.xxhash64(F.lit(k), "member")).alias(f"mark{k}") for k in (0, 1)]
     lists = (
         posted.groupBy("at", "value")
@@ -101,7 +101,7 @@ def posting_lists(members: DataFrame) -> DataFrame:
         .select("size", "shingles", "kept.*")
     )
     lists = lists.withColumn("blocks", blocks_for("size", "shingles"))
-    return posted.join(lists, ["at", "value"]).select("member", "at", "value", "size", "blocks")
+    return posted.join(lists.hint("merge"), ["at", "value"]).select("member", "at", "value", "size", "blocks")
 
 
 def blocks_for(size: str, shingles: str) -> Column:
@@ -148,7 +148,7 @@ def linked(group: pd.DataFrame) -> pd.DataFrame:
 
 def full_sets(listed: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
     """member, node, signature and shingles of every ``member`` of ``listed``."""
-    needed = members.join(listed.select("member").distinct(), "member").select(
+    needed = members.join(listed.select("member").distinct().hint("merge"), "member").select(
         "member", "node", "class", F.col("node").alias("doc_id")
     )
     # Few documents have anything near them, so their ids often fit a broadcast, and then
@@ -183,8 +183,8 @@ def still_apart(lists: DataFrame, members: DataFrame, roots: DataFrame) -> DataF
     """
     placed = (
         lists.where("blocks > 1")
-        .join(members.select("member", "node", "n_shingles"), "member")
-        .join(roots, "node", "left")
+        .join(members.select("member", "node", "n_shingles").hint("merge"), "member")
+        .join(roots.hint("merge"), "node", "left")
         .select("member", "at", "value", "blocks", "n_shingles", F.coalesce("root", "node").alias("root"))
     )
     placed = stored(placed, "long-lists")
@@ -241,8 +241,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "classes",
     )
     roots = components_of(classes, docs)
-    named = classes.join(roots, "node", "left").select("class", F.coalesce("root", "node").alias("component_id"))
-    found = real.select("doc_id", "n_shingles", "class").join(named, "class").drop("class")
+    named = classes.join(roots.hint("merge"), "node", "left").select("class", F.coalesce("root", "node").alias("component_id"))
+    found = real.select("doc_id", "n_shingles", "class").join(named.hint("merge"), "class").drop("class")
     alone = about.where("n_shingles = 0 OR doc_id IS NULL").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
     )
@@ -255,7 +255,7 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each component; their columns are unchanged.
+    """``docs`` with the row of the smallest doc_id of each component; their columns are unchanged.
 
     Rows are told apart by a number of their own, so copies go too where ids are null or repeated.
     """
@@ -263,5 +263,14 @@ def keep_first(docs: DataFrame) -> DataFrame:
     while row in docs.columns:
         row += "_"
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
-    dropped = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).where("NOT kept")
-    return rows.join(dropped.select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    found = stored(found.select(F.col("doc_id").alias(row), "component_id"), "row-components")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    first = (
+        found.join(rows.select(row, "doc_id").hint("merge"), row)
+        .groupBy("component_id")
+        .agg(F.min(order).alias("first"))
+        .select(f"first.{row}")
+    )
+    dropped = found.select(row).join(first.hint("merge"), row, "left_anti")
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from carespark.llm import components, near_duplicates
+from carespark.llm import components, near_duplicates, tables
 from tests.llm.cases import documents, no_documents, odd_texts, words
 
 
@@ -71,3 +71,23 @@ def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(1000, 1001), (1001, 1000), (5, 5)], "a long, b long")
     roots = {r.node: r.root for r in components.connected(edges).collect()}
     assert roots == {i: 0 for i in ids} | {1000: 1000, 1001: 1000}
+
+
+def test_the_smallest_id_of_a_group_stays_wherever_its_row_is(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = documents(spark, [text, text + " more", "own words only here you see"]).where("doc_id IS NOT NULL")
+    kept = near_duplicates.keep_first(docs.orderBy("doc_id", ascending=False).coalesce(1))
+    assert {0, 2} == {r.doc_id for r in kept.collect()} & {0, 1, 2}
+
+
+def test_components_are_found_without_broadcasts(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return tables.stored(df, name)
+
+    monkeypatch.setattr(components, "stored", stored)
+    chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    assert {tuple(r) for r in components.connected(chain).collect()} == {(i, 0) for i in range(21)}
+    assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
