@@ -93,7 +93,10 @@ def encounter_cost_anomalies(
     if bands is None:
         rows = stg_encounters.withColumns({c: F.lit(None).cast("string") for c in ("age_band", "gender", "state")})
     else:
-        rows = stg_encounters.join(bands.drop("race"), "patient_id", "left")
+        ids = ["encounter_id", "patient_id", "provider_id"]
+        packed = stg_encounters.withColumns({c: X.id_key(c) for c in ids})
+        people = bands.drop("race").withColumn("patient_id", X.id_key("patient_id"))
+        rows = packed.join(people, "patient_id", "left").withColumns({c: X.id_text(c) for c in ids})
     rows = rows.join(stats, PEER_KEYS, "left")
     x = X.cents("total_claim_cost").cast("decimal(38,0)")
     spread, flag, score = X.exact_deviation_test(x, F.col("_n"), F.col("_s"), F.col("_q"), z)
@@ -124,7 +127,7 @@ def monthly_counts(stg_encounters: DataFrame) -> DataFrame:
     """Encounters, distinct patients and claim cost per class and month (the series to score)."""
     return stg_encounters.groupBy("encounter_class", "encounter_month").agg(
         F.count(F.lit(1)).alias("encounter_count"),
-        F.count_distinct("patient_id").alias("unique_patients"),
+        F.count_distinct(X.id_key("patient_id")).alias("unique_patients"),
         X.round_half_up(F.sum("total_claim_cost"), 2).alias("total_claim_cost"),
         X.exact_mean("total_claim_cost", 2).alias("avg_claim_cost"),
     )

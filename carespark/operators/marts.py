@@ -1,9 +1,8 @@
 """The four descriptive marts: patient demographics, encounter trends, condition
 prevalence and medication utilization.
 
-Facts are aggregated before they meet patients (no fan-out), patient
-demographics join on the lower-cased patient id with a shuffle join (patients
-grow with the data; adaptive execution splits a patient that holds many rows),
+Patient demographics join on the lower-cased patient id with a shuffle join
+(patients grow with the data; adaptive execution splits a patient that holds many rows),
 and the payer table, a small reference table, is broadcast after a size check.
 All averages are exact decimal means, rounded half away from zero.
 """
@@ -28,6 +27,12 @@ def patient_bands(stg_patients: DataFrame) -> DataFrame:
     )
 
 
+def by_patient(facts: DataFrame, bands: DataFrame) -> DataFrame:
+    """``facts`` with their patient's demographics; ``patient_id`` becomes its ``id_key``."""
+    key = X.id_key("patient_id")
+    return facts.withColumn("patient_id", key).join(bands.withColumn("patient_id", key), "patient_id", "left")
+
+
 def payer_names(payers: DataFrame) -> DataFrame:
     """Payer id (lower-cased) to name; payers that share a name merge downstream."""
     return size_checked(payers.select(X.lower_id("id").alias("payer_id"), F.col("name").alias("payer_name")))
@@ -85,32 +90,29 @@ def left_join_nullable(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def encounter_trends(stg_encounters: DataFrame, bands: DataFrame, payers: DataFrame) -> DataFrame:
     """Encounter volume, cost and duration by month, class, type, payer name and demographics.
 
-    Encounters are first summed per patient, payer and trend key (map-side
-    partial aggregation), so the join with demographics shuffles at most one
-    row per patient, month and type, however many encounters a patient has.
+    Hardly any two encounters of a patient share a month and type, so encounters go to
+    their patients as they are: summing them first would shuffle nearly all of them once more.
     """
-    per_patient = stg_encounters.withColumn("_us", X.micros_between("start_time", "stop_time")).groupBy(
-        "patient_id", "payer_id", "encounter_year", "encounter_month", "encounter_class", "description"
-    ).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("total_claim_cost").alias("_cost"), F.count("total_claim_cost").alias("_cost_n"),
-        F.sum("payer_coverage").alias("_cov"), F.sum("patient_oop").alias("_oop"),
-        F.sum(F.col("_us").cast("decimal(38,0)")).alias("_us"), F.count("_us").alias("_us_n"),
+    named = stg_encounters.join(payer_names(payers), "payer_id", "left").select(
+        "patient_id", "payer_name", "encounter_year", "encounter_month", "encounter_class", "description",
+        "total_claim_cost", "payer_coverage", "patient_oop", X.micros_between("start_time", "stop_time").alias("_us"),
     )
-    rows = per_patient.join(bands, "patient_id", "left").join(payer_names(payers), "payer_id", "left")
+    rows = by_patient(named, bands)
     keys = [
         "encounter_year", "encounter_month", "encounter_class",
         F.col("description").alias("encounter_type"), "payer_name",
         "age_band", "gender", "race", "state",
     ]
     return rows.groupBy(*keys).agg(
-        F.sum("_rows").cast("bigint").alias("encounter_count"),
+        F.count(F.lit(1)).alias("encounter_count"),
         F.count_distinct("patient_id").alias("unique_patients"),
-        X.round_div(X.units(F.sum("_cost")), F.sum("_cost_n") * F.lit(100), 2).alias("avg_claim_cost"),
-        X.round_half_up(F.sum("_cost"), 2).alias("total_claim_cost"),
-        X.round_half_up(F.sum("_cov"), 2).alias("total_payer_coverage"),
-        X.round_half_up(F.sum("_oop"), 2).alias("total_patient_oop"),
-        X.round_div(F.sum("_us"), F.sum("_us_n") * F.lit(X.MICROS_PER_HOUR), 2).alias("avg_duration_hours"),
+        X.round_div(X.units(F.sum("total_claim_cost")), F.count("total_claim_cost") * F.lit(100), 2).alias("avg_claim_cost"),
+        X.round_half_up(F.sum("total_claim_cost"), 2).alias("total_claim_cost"),
+        X.round_half_up(F.sum("payer_coverage"), 2).alias("total_payer_coverage"),
+        X.round_half_up(F.sum("patient_oop"), 2).alias("total_patient_oop"),
+        X.round_div(
+            F.sum(F.col("_us").cast("decimal(38,0)")), F.count("_us") * F.lit(X.MICROS_PER_HOUR), 2
+        ).alias("avg_duration_hours"),
     )
 
 
@@ -124,8 +126,12 @@ def condition_prevalence(
     before demographics are joined.
     """
     population = stg_patients.select(F.count_distinct("patient_id")).scalar()
-    costs = stg_encounters.select("encounter_id", F.col("total_claim_cost").alias("_enc_cost"))
-    linked = left_join_nullable(stg_conditions, costs, "encounter_id")
+    key = X.id_key("encounter_id").alias("encounter_id")
+    costs = stg_encounters.select(key, F.col("total_claim_cost").alias("_enc_cost"))
+    episodes = stg_conditions.select(
+        X.id_key("patient_id").alias("patient_id"), key, "snomed_code", "description", "is_active", "duration_days"
+    )
+    linked = left_join_nullable(episodes, costs, "encounter_id")
     per_patient = linked.groupBy("patient_id", "snomed_code", "description", "is_active").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("duration_days").alias("_days"), F.count("duration_days").alias("_days_n"),
@@ -135,7 +141,8 @@ def condition_prevalence(
         "snomed_code", F.col("description").alias("condition_name"),
         "age_band", "gender", "race", "state", "is_active",
     ]
-    return per_patient.join(bands, "patient_id", "left").groupBy(*keys).agg(
+    people = bands.withColumn("patient_id", X.id_key("patient_id"))
+    return per_patient.join(people, "patient_id", "left").groupBy(*keys).agg(
         F.count_distinct("patient_id").alias("patient_count"),
         F.sum("_rows").cast("bigint").alias("episode_count"),
         X.round_div(F.sum("_days"), F.sum("_days_n"), 1).alias("avg_duration_days"),
@@ -151,30 +158,27 @@ def condition_prevalence(
 def medication_utilization(stg_medications: DataFrame, bands: DataFrame, payers: DataFrame) -> DataFrame:
     """Prescriptions, patients, cost and coverage by drug, reason, payer, demographics and status.
 
-    Prescriptions are summed per patient, payer and drug key before
-    demographics are joined.
+    Prescriptions go to their patients as they are, like the encounters of the trends.
     """
-    per_patient = stg_medications.groupBy(
-        "patient_id", "payer_id", "rxnorm_code", "description", "reason_description", "is_active"
-    ).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("total_cost").alias("_cost"), F.count("total_cost").alias("_cost_n"),
-        F.sum("payer_coverage").alias("_cov"), F.sum("patient_cost").alias("_pc"),
-        F.sum("payer_coverage_pct").alias("_pct"), F.count("payer_coverage_pct").alias("_pct_n"),
+    named = stg_medications.join(payer_names(payers), "payer_id", "left").select(
+        "patient_id", "payer_name", "rxnorm_code", "description", "reason_description", "is_active",
+        "total_cost", "payer_coverage", "patient_cost", "payer_coverage_pct",
     )
-    rows = per_patient.join(bands.drop("race"), "patient_id", "left").join(payer_names(payers), "payer_id", "left")
+    rows = by_patient(named, bands.drop("race"))
     keys = [
         "rxnorm_code", F.col("description").alias("medication_name"), "reason_description",
         "payer_name", "age_band", "gender", "state", "is_active",
     ]
     return rows.groupBy(*keys).agg(
         F.count_distinct("patient_id").alias("unique_patients"),
-        F.sum("_rows").cast("bigint").alias("prescription_count"),
-        X.round_div(X.units(F.sum("_cost")), F.sum("_cost_n") * F.lit(100), 2).alias("avg_total_cost"),
-        X.round_half_up(F.sum("_cost"), 2).alias("total_cost"),
-        X.round_half_up(F.sum("_cov"), 2).alias("total_payer_coverage"),
-        X.round_half_up(F.sum("_pc"), 2).alias("total_patient_cost"),
-        X.round_div(X.units(F.sum("_pct"), 1), F.sum("_pct_n") * F.lit(10), 1).alias("avg_payer_coverage_pct"),
+        F.count(F.lit(1)).alias("prescription_count"),
+        X.round_div(X.units(F.sum("total_cost")), F.count("total_cost") * F.lit(100), 2).alias("avg_total_cost"),
+        X.round_half_up(F.sum("total_cost"), 2).alias("total_cost"),
+        X.round_half_up(F.sum("payer_coverage"), 2).alias("total_payer_coverage"),
+        X.round_half_up(F.sum("patient_cost"), 2).alias("total_patient_cost"),
+        X.round_div(
+            X.units(F.sum("payer_coverage_pct"), 1), F.count("payer_coverage_pct") * F.lit(10), 1
+        ).alias("avg_payer_coverage_pct"),
     )
 
 

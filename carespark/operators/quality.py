@@ -240,7 +240,7 @@ def data_test_failures(views: dict[str, DataFrame], tests=DATA_TESTS) -> DataFra
                 continue
             repeated = (
                 df.where(F.col(c).isNotNull())
-                .groupBy(c)
+                .groupBy(X.id_key(c))
                 .agg(F.count(F.lit(1)).alias("_c"))
                 .agg(F.count_if(F.col("_c") > 1).alias("failures"))
             )

@@ -197,16 +197,16 @@ def validate(
         "orphans": 0,
     }
     if S.is_keyed(table):
-        keys = batch.select("id")
+        keys = batch.select(X.id_key("id").alias("id"))
         if existing is not None:
-            keys = keys.unionByName(existing.select(X.lower_id("id").alias("id")))
+            keys = keys.unionByName(existing.select(X.id_key(X.lower_id("id")).alias("id")))
         report["key_violations"] = (
             keys.groupBy("id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("id").isNull() | (F.col("_c") > 1)).count()
         )
     orphan_sets = [
         batch.where(F.col(column).isNotNull())
-        .join(parents[parent].select(X.lower_id("id").alias(column)).distinct(), column, "left_anti")
-        .select(F.lit(column).alias("_ref"))
+        .select(X.id_key(column).alias("_ref"))
+        .join(parents[parent].select(X.id_key(X.lower_id("id")).alias("_ref")), "_ref", "left_anti")
         for column, parent in S.parents(table)
     ]
     if orphan_sets:

@@ -135,3 +135,12 @@ def test_deviation_test_is_exact_for_small_and_very_large_groups(spark):
         for (x, n, s, q), (got,) in zip(rows, found):
             v = n * q - s * s
             assert got == (v > 0 and Fraction((n * x - s) ** 2 * (n - 1)) >= Fraction(z) ** 2 * n * v), (x, n, s, q, z)
+
+
+def test_id_keys_are_short_and_tell_ids_apart(spark):
+    uuid = "0a1b2c3d-0000-4fff-8000-00000000000f"
+    ids = [uuid, uuid.replace("-", ""), "0a1b2c3-d0000-4fff-8000-00000000000f", uuid + "\n", "sixteen letters!", "", "é", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select("id", X.id_key("id").alias("key"))
+    found = rows.select("id", "key", X.id_text("key").alias("again")).collect()
+    assert all(r.again == r.id for r in found) and len({r.key and bytes(r.key) for r in found}) == len(ids)
+    assert [len(r.key) == 16 for r in found[:-1]] == [True] + [False] * 6 and found[-1].key is None

@@ -136,3 +136,15 @@ def test_plans_prune_push_down_and_stay_in_the_jvm(spark, data_root):
     assert "reasondescription" not in read_schema and "payer_coverage" not in read_schema
     assert "hashpartitioning(encounter_class" in vtext
     assert "CartesianProduct" not in formatted(marts.run_encounter_trends(spark, d))
+
+
+def test_facts_are_shuffled_once_to_their_patients_and_once_to_their_groups(spark, data_root):
+    from carespark.operators import marts
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        for run in (marts.run_encounter_trends, marts.run_medication_utilization):
+            plan = formatted(run(spark, f"{data_root}/sf0.001"))
+            assert plan.count("Arguments: hashpartitioning(") == 3  # facts, patients and groups
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
