@@ -260,7 +260,7 @@ def keep_first(docs: DataFrame) -> DataFrame:
     Rows are told apart by a number of their own, so copies go too where ids are null or repeated.
     """
     row = "row"
-    while row in docs.columns:
+    while any(c.lower().startswith(row) for c in docs.columns):
         row += "_"
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
     found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
@@ -273,4 +273,10 @@ def keep_first(docs: DataFrame) -> DataFrame:
         .select(f"first.{row}")
     )
     dropped = found.select(row).join(first.hint("merge"), row, "left_anti")
-    return rows.join(dropped, row, "left_anti").select(*docs.columns)
+    # A bit for each row: the table is so small that Spark broadcasts it, and the texts stay where they are.
+    block, bits = f"{row}_block", f"{row}_bits"
+    marks = dropped.groupBy(F.expr(f"{row} DIV 64").alias(block)).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int({row} % 64))")).alias(bits)
+    )
+    marked = rows.join(stored(marks, "dropped-rows"), F.expr(f"{row} DIV 64 = {block}"), "left")
+    return marked.where(f"{bits} IS NULL OR getbit({bits}, int({row} % 64)) = 0").select(*docs.columns)

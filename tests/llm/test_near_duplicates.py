@@ -91,3 +91,15 @@ def test_components_are_found_without_broadcasts(spark, monkeypatch):
     chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
     assert {tuple(r) for r in components.connected(chain).collect()} == {(i, 0) for i in range(21)}
     assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
+
+
+def test_texts_stay_in_place_when_copies_are_dropped(spark):
+    # Made-up texts, each of them 200 times.
+    texts = [" ".join(words(i % 20, 30)) for i in range(4000)]
+    kept = near_duplicates.keep_first(documents(spark, texts))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # less than a number for each row takes
+    try:
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == list(range(20))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
