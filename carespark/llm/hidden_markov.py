@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,23 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
+class Dictionary(dict):
+    """Word -> its number, in order of first use."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+def packed(ids: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones: the high ones, mostly 0, compress well."""
+    return ids.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """Texts as positions in their chunk's dictionary, which has each word's count in training texts."""
 
@@ -53,7 +71,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
         ids = np.concatenate(numbers)
         learnt = np.repeat([not held for _, held in rows], sizes)
         counts = np.bincount(ids[learnt], minlength=len(index))
-        values = [[number], [[i for i, _ in rows]], [[h for _, h in rows]], [sizes], [ids.tobytes()], [list(index)], [counts]]
+        values = [[number], [[i for i, _ in rows]], [[h for _, h in rows]], [sizes], [packed(ids)], [list(index)], [counts]]
         return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, kinds)], schema=kinds)
 
     kinds = pa.schema(
@@ -70,18 +88,18 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
     def convert(batches):
         number, total = TaskContext.get().partitionId() << 32, 0
-        rows, sizes, numbers, index = [], [], [], {}
+        rows, sizes, numbers, index = [], [], [], Dictionary()
         for batch in batches:
             for doc_id, held, text in zip(*batch.columns):
                 words = [*(text.as_py() or "").encode().lower().split(), b""]
-                numbers.append(np.fromiter((index.setdefault(w, len(index)) for w in words), np.int32, len(words)))
+                numbers.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
                 rows.append((doc_id.as_py(), held.as_py()))
                 sizes.append(len(words))
                 total += len(words)
                 if total >= CHUNK_TOKENS:
                     yield chunk(number, rows, sizes, numbers, index)
                     number, total = number + 1, 0
-                    rows, sizes, numbers, index = [], [], [], {}
+                    rows, sizes, numbers, index = [], [], [], Dictionary()
         if rows:
             yield chunk(number, rows, sizes, numbers, index)
 
@@ -96,11 +114,14 @@ def _chunks(docs: DataFrame) -> DataFrame:
 class Classes:
     """The words' classes: endings first, then frequent words. ``masses`` are their smoothed counts."""
 
-    frequent: dict[bytes, int]
+    frequent: pa.Array
     masses: np.ndarray
 
-    def of(self, words) -> np.ndarray:
-        return np.array([self.frequent.get(w, zlib.crc32(w[-2:]) % ENDINGS) for w in words], np.int64)
+    def of(self, words: pa.Array) -> np.ndarray:
+        own = pc.index_in(words, value_set=self.frequent).fill_null(-1).to_numpy(zero_copy_only=False)
+        endings = pc.binary_slice(words, -2).dictionary_encode()
+        shared = np.array([zlib.crc32(e.as_py()) % ENDINGS for e in endings.dictionary], np.int64)
+        return np.where(own < 0, shared[endings.indices.to_numpy()], ENDINGS + own.astype(np.int64))
 
 
 def classes(counts: DataFrame, tokens: int) -> Classes:
@@ -112,7 +133,7 @@ def classes(counts: DataFrame, tokens: int) -> Classes:
     ending = F.crc32(F.expr("substring(word, -2)")) % ENDINGS
     for number, mass in counts.where(~often).groupBy(ending).agg(F.sum(F.col("total") + 1)).collect():  # at most ENDINGS
         masses[number] = mass
-    return Classes({bytes(r["word"]): ENDINGS + k for k, r in enumerate(rows)}, masses)
+    return Classes(pa.array([bytes(r["word"]) for r in rows], pa.binary()), masses)
 
 
 def _steps(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -232,19 +253,35 @@ class Model:
         return out
 
 
-def _expected(chunk, model: Model, known: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+@dataclass
+class Chunk:
+    """What training reads of a chunk; its words stay in Arrow's memory."""
+
+    held_out: np.ndarray
+    sizes: np.ndarray
+    ids: np.ndarray
+    words: pa.Array
+
+
+LEARNT = ["held_out", "sizes", "ids", "words"]
+
+
+def _read(batches):
+    for batch in batches:
+        for held, sizes, ids, words in zip(*(batch.column(c) for c in LEARNT)):
+            held = held.values.to_numpy(zero_copy_only=False)
+            yield Chunk(held, sizes.values.to_numpy(), unpacked(ids.as_py()), words.values)
+
+
+def _expected(chunk: Chunk, model: Model, known: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The classes of a chunk's words, and what ``Model.expect`` finds in its training texts."""
-    numbers, learnt = known.of(chunk.words), ~np.asarray(chunk.held_out, bool)
-    sizes = np.asarray(chunk.sizes, np.int64)
-    ids = np.frombuffer(chunk.ids, np.int32)[np.repeat(learnt, sizes)]
+    numbers, learnt, sizes = known.of(chunk.words), ~chunk.held_out, chunk.sizes
+    ids = chunk.ids[np.repeat(learnt, sizes)]
     if not len(ids):
         return numbers, np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((len(numbers), STATES))
     return numbers, *model.expect(ids, sizes[learnt], model.emissions[numbers])
 
 
-LEARNT = ["held_out", "sizes", "ids", "words"]
-
-
 def train(chunks: DataFrame, known: Classes) -> Model:
     """Baum-Welch over every training text, ROUNDS times."""
     spark, model, size = chunks.sparkSession, Model.initial(known.masses), len(known.masses)
@@ -254,16 +291,15 @@ def train(chunks: DataFrame, known: Classes) -> Model:
 
         def count(batches, shared=shared):
             sums = np.zeros((size + STATES + 1, STATES))
-            for batch in batches:
-                for chunk in batch.itertuples():
-                    numbers, start, moves, emissions = _expected(chunk, *shared.value)
-                    np.add.at(sums, numbers, emissions)
-                    sums[size:-1] += moves
-                    sums[-1] += start
+            for chunk in _read(batches):
+                numbers, start, moves, emissions = _expected(chunk, *shared.value)
+                np.add.at(sums, numbers, emissions)
+                sums[size:-1] += moves
+                sums[-1] += start
             rows = np.flatnonzero(sums.any(1))
-            yield pd.DataFrame(sums[rows], columns=columns).assign(row=rows)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, sums[rows].T), pa.array(rows, pa.int32())], [*columns, "row"])
 
-        counts = chunks.select(*LEARNT).mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", row int")
+        counts = chunks.select(*LEARNT).mapInArrow(count, ", ".join(f"{c} double" for c in columns) + ", row int")
         sums = np.zeros((size + STATES + 1, STATES))
         for row in counts.groupBy("row").agg(*(F.sum(c) for c in columns)).collect():  # a row per class and state
             sums[row[0]] = row[1:]
@@ -278,23 +314,22 @@ def untied(chunks: DataFrame, counts: DataFrame, model: Model, known: Classes) -
     numbers = ", ".join(f"{c} double" for c in columns)
 
     def count(batches):
-        for batch in batches:
-            for chunk in batch.itertuples():
-                _, _, _, emissions = _expected(chunk, *shared.value)
-                emissions = np.rint(emissions * 1024) / 1024  # most are 0 then, which takes little room
-                used = np.flatnonzero(emissions.any(1))
-                yield pd.DataFrame(emissions[used], columns=columns).assign(word=[chunk.words[k] for k in used])
+        for chunk in _read(batches):
+            _, _, _, emissions = _expected(chunk, *shared.value)
+            emissions = np.rint(emissions * 1024) / 1024  # most are 0 then, which takes little room
+            used = np.flatnonzero(emissions.any(1))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, emissions[used].T), chunk.words.take(pa.array(used))], [*columns, "word"])
 
     def split(batches):
         model, known = shared.value
         for batch in batches:
             if len(batch):
-                tied = model.emissions[known.of(batch["word"])]
+                tied = model.emissions[known.of(pa.array(batch["word"], pa.binary()))]
                 own = batch[columns].to_numpy() + CLASS_WEIGHT * tied / tied.sum(1, keepdims=True)
                 weights = own / own.sum(1, keepdims=True) * (batch["total"].to_numpy() + 1)[:, None]
                 yield batch[["word", "total"]].assign(weights=list(weights.astype(np.float32)))
 
-    by_word = chunks.select(*LEARNT).mapInPandas(count, f"{numbers}, word binary").groupBy("word")
+    by_word = chunks.select(*LEARNT).mapInArrow(count, f"{numbers}, word binary").groupBy("word")
     sums = by_word.agg(*(F.sum(c).alias(c) for c in columns)).join(counts, "word")
     return stored(sums.mapInPandas(split, "word binary, total long, weights array<float>"), "word-weights")
 
@@ -326,7 +361,7 @@ def score(docs: DataFrame) -> DataFrame:
 
     def rate(texts: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         row = texts.iloc[0]
-        ids, sizes = np.frombuffer(row["ids"], np.int32), np.asarray(row["sizes"], np.int64)
+        ids, sizes = unpacked(row["ids"]), np.asarray(row["sizes"], np.int64)
         totals, chances = np.zeros(row["n_words"], np.int64), np.full((row["n_words"], STATES), 1 / room)
         if len(entries):
             totals[entries["at"]] = entries["total"]
