@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carespark.llm import hidden_markov
@@ -70,5 +71,25 @@ def test_scores_beat_plain_counts_on_held_out_texts(spark, monkeypatch):
     assert sum(r.score - r.base_score for r in held) > 0.3 * sum(r.n_tokens for r in held)
 
 
+def test_numbers_and_words_travel_small_and_come_back():
+    numbers = np.random.default_rng(1).integers(0, 50, 10_000).astype(np.int32)
+    assert len(hidden_markov.packed(numbers)) < numbers.nbytes / 3
+    assert (hidden_markov.unpacked(hidden_markov.packed(numbers), np.int32) == numbers).all()
+    for some in ([b""], [b"a", b"", "\u00e9\x1c".encode()], [w.encode() for w in words(3, 5000)]):
+        assert hidden_markov.unpacked_words(hidden_markov.packed_words(pa.array(some))).to_pylist() == some
+
+
+def test_parts_of_the_vocabulary_make_no_difference(spark, monkeypatch):
+    # Made-up texts; some of their words come in one text only.
+    docs = documents(spark, odd_texts() + [" ".join([*words(i % 5, 80), f"only{i}"]) for i in range(150)])
+    whole = {r.doc_id: r for r in hidden_markov.score(docs).collect() if r.doc_id is not None}
+    monkeypatch.setattr(hidden_markov, "CHUNK_TOKENS", 2000)
+    monkeypatch.setattr(hidden_markov, "PART_WORDS", 200)
+    for r in hidden_markov.score(docs).collect():
+        if r.doc_id is not None:
+            assert r[:5] == whole[r.doc_id][:5]
+            assert r[5:] == pytest.approx(whole[r.doc_id][5:], rel=1e-3)
+
+
 def test_no_documents(spark):
     assert hidden_markov.score(no_documents(spark)).collect() == []
